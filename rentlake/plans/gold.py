@@ -17,15 +17,20 @@ from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.tables import RawTables
 from rentlake.specs import GOLD_TABLES, RISK_TERM
 
+# Report order: column names, a leading "-" meaning descending.
 ORDER = {
-    "rentals_by_model": (F.desc("TOTAL"), "MODELO", "ANO", "MES"),
-    "rentals_by_agent": (F.desc("TOTAL"), "ID", "MODELO", "ANO", "MES"),
+    "rentals_by_model": ("-TOTAL", "MODELO", "ANO", "MES"),
+    "rentals_by_agent": ("-TOTAL", "ID", "MODELO", "ANO", "MES"),
     "monthly_revenue": ("ANO", "MES"),
     "rentals_by_customer": ("ID", "ANO", "MES"),
-    "risk_contracts": (F.desc("ID"),),
+    "risk_contracts": ("-ID",),
 }
 
 
+def sort_columns(report: str) -> list:
+    return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in ORDER[report]]
+
+
 def silver_from_raw(raw: RawTables, table: str) -> DataFrame:
     """The silver table a full history of all ingest days produces."""
     return silver_rows(BRONZE_RULES[table](raw.table(table)), table)
@@ -35,7 +40,7 @@ def _publish(spark: SparkSession, report: str, df: DataFrame) -> DataFrame:
     lake = Lake(scratch_dir(spark, f"gold-{report}"))
     name = GOLD_TABLES.get(report, report)
     write_table(df, lake.path("gold", name))
-    return lake.gold(spark, name).orderBy(*ORDER.get(report, ORDER["rentals_by_agent"]))
+    return lake.gold(spark, name).orderBy(*sort_columns(report))
 
 
 def rentals_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
