@@ -12,7 +12,8 @@ from rentlake.specs import INGEST_DATE
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = INGEST_DATE) -> DataFrame:
-    """Rows whose ``order_col`` is the greatest for their key.
+    """Rows whose ``order_col`` is the greatest for their key (NULL keys
+    included; they compare equal to each other).
 
     The maximum per key is a partial aggregation (one row per key leaves each
     map task), and the rows are then kept by a left-semi join on
@@ -20,8 +21,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = INGEST_DATE
     partition at most, which adaptive execution splits; no key's rows are
     ever gathered into one window or one task.
     """
-    latest = df.groupBy(*keys).agg(F.max(order_col).alias(order_col))
-    return df.join(latest, on=[*keys, order_col], how="left_semi")
+    latest = df.groupBy(*keys).agg(F.max(order_col).alias("_latest"))
+    latest = latest.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_latest")
+    cond = [df[k].eqNullSafe(latest[f"_key{i}"]) for i, k in enumerate(keys)]
+    cond.append(df[order_col] == latest["_latest"])
+    return df.join(latest, cond, "left_semi")
 
 
 def current_view(raw: DataFrame, keys: Sequence[str], clean, columns: Sequence[str]) -> DataFrame:

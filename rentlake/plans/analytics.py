@@ -183,3 +183,15 @@ FROM m JOIN c USING (IDCLIENTE) GROUP BY ALL"""
 MONTHLY_ACTIVE_CUSTOMERS_EXACT_SQL = f"""
 SELECT ANO, MES, CAST(count(DISTINCT IDCLIENTE) AS DOUBLE) AS active_customers_est
 FROM {_DATED} GROUP BY ALL"""
+
+CONTRACTS_BY_CUSTOMER_SQL = f"""
+WITH r AS (
+  SELECT trim(IDCLIENTE) AS IDCLIENTE, IDCONTRATO, coalesce(CONTRATO LIKE '%{RISK_TERM}%', false) AS risk
+  FROM {sql.CURRENT_CONTRACTS}
+  UNION ALL
+  SELECT trim(IDCLIENTE), IDCONTRATO, coalesce(CONTRATO LIKE '%{RISK_TERM}%', false)
+  FROM {sql.DECODED_MESSAGES})
+SELECT IDCLIENTE, count(DISTINCT IDCONTRATO) AS contracts,
+       count(DISTINCT CASE WHEN risk THEN IDCONTRATO END) AS risk_contracts
+FROM r WHERE IDCONTRATO IS NOT NULL AND IDCLIENTE IS NOT NULL AND IDCLIENTE <> ''
+GROUP BY ALL"""

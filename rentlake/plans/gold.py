@@ -152,3 +152,7 @@ def gold_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
+
+RISK_CONTRACTS_STREAM_SQL = f"""
+SELECT IDCONTRATO AS ID, IDCLIENTE FROM {sql.DECODED_MESSAGES}
+WHERE CONTRATO LIKE '%{RISK_TERM}%' ORDER BY ID DESC"""

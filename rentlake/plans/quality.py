@@ -170,3 +170,11 @@ CONTRACT_PII_SCAN_SQL = """
 SELECT ingest_date, count(*) AS documents,
        count_if(coalesce(regexp_matches(contrato, '(^|[^0-9])[0-9]{11}([^0-9]|$)|[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}'), false)) AS with_cpf
 FROM contratos GROUP BY ALL"""
+
+CONTRACT_BAD_DATES_SQL = f"""
+SELECT source, datacadastro, count(*) AS rows FROM (
+  SELECT 'documents' AS source, datacadastro FROM contratos
+  UNION ALL
+  SELECT 'messages', datacadastro FROM {sql.MESSAGE_FIELDS_TEXT})
+WHERE datacadastro IS NOT NULL AND {sql.day_first('datacadastro')} IS NULL
+GROUP BY ALL"""

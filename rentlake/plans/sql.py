@@ -80,3 +80,21 @@ SILVER_CUSTOMERS = (
 SILVER_CONTRACTS = (
     f"(SELECT DISTINCT idcontrato AS IDCONTRATO, idcliente AS IDCLIENTE, "
     f"{day_first('datacadastro')} AS DATACADASTRO, contrato AS CONTRATO FROM contratos)")
+
+# Contract messages decoded: bytes that are valid UTF-8 holding one JSON
+# object give their four fields (case-sensitive keys); anything else gives
+# four NULLs.
+_MESSAGE_TEXT = "try(decode(value))"
+_MESSAGE_JSON = (f"CASE WHEN json_valid({_MESSAGE_TEXT}) AND json_type(CAST({_MESSAGE_TEXT} AS JSON)) = 'OBJECT' "
+                 f"THEN CAST({_MESSAGE_TEXT} AS JSON) END")
+MESSAGE_FIELDS_TEXT = (
+    "(SELECT partition, \"offset\", \"timestamp\", value, "
+    "json_extract_string(j, '$.idcliente') AS idcliente, "
+    "json_extract_string(j, '$.idcontrato') AS idcontrato, "
+    "json_extract_string(j, '$.datacadastro') AS datacadastro, "
+    "json_extract_string(j, '$.contrato') AS contrato "
+    f"FROM (SELECT *, {_MESSAGE_JSON} AS j FROM contratos_stream))")
+DECODED_MESSAGES = (
+    "(SELECT partition, \"offset\", \"timestamp\", idcliente AS IDCLIENTE, idcontrato AS IDCONTRATO, "
+    f"{day_first('datacadastro')} AS DATACADASTRO, contrato AS CONTRATO FROM {MESSAGE_FIELDS_TEXT})")
+UTC_DAY = "CAST(timezone('UTC', \"timestamp\") AS DATE)"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlake.plans import sql
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.messages import as_glob, read_messages
 from rentlake.sources.tables import RawTables
@@ -114,3 +115,55 @@ def publish_contracts(spark: SparkSession, source_dir: str, topic: str = "contra
 
 
 PUBLISH_CONTRACTS_SQL = "SELECT idcliente, idcontrato, datacadastro, contrato FROM contratos"
+
+_DM = sql.DECODED_MESSAGES
+
+DECODE_CONTRACTS_SQL = (
+    f"SELECT partition, \"offset\", IDCLIENTE, IDCONTRATO, DATACADASTRO, CONTRATO FROM {_DM}")
+
+DAILY_RISK_COUNTS_SQL = (
+    f"SELECT DATACADASTRO, count(*) AS TOTAL FROM {_DM} WHERE CONTRATO LIKE '%{RISK_TERM}%' "
+    "GROUP BY ALL")
+
+STREAM_CONTRACTS_PER_DAY_SQL = (
+    f"SELECT {sql.UTC_DAY} AS day, count(*) AS messages, count(IDCONTRATO) AS decoded, "
+    f"count_if(coalesce(CONTRATO LIKE '%{RISK_TERM}%', false)) AS risk FROM {_DM} GROUP BY ALL")
+
+STREAM_HOURLY_CONTRACT_COUNTS_SQL = (
+    "SELECT time_bucket(INTERVAL 1 hour, \"timestamp\") AS window_start, count(*) AS messages, "
+    f"count_if(coalesce(CONTRATO LIKE '%{RISK_TERM}%', false)) AS risk FROM {_DM} GROUP BY ALL")
+
+STREAM_CONTRACTS_DEDUPLICATED_SQL = f"""
+SELECT IDCONTRATO, m.IDCLIENTE, m.DATACADASTRO, m.CONTRATO, m.partition, m."offset" FROM (
+  SELECT IDCONTRATO, arg_min({{'IDCLIENTE': IDCLIENTE, 'DATACADASTRO': DATACADASTRO,
+      'CONTRATO': CONTRATO, 'partition': partition, 'offset': "offset"}},
+      ("timestamp", partition, "offset")) AS m
+  FROM {_DM} WHERE IDCONTRATO IS NOT NULL GROUP BY IDCONTRATO)"""
+
+STREAM_RISK_ALERTS_SQL = (
+    f"SELECT partition, \"offset\", IDCONTRATO, IDCLIENTE, DATACADASTRO, \"timestamp\" FROM {_DM} "
+    f"WHERE CONTRATO LIKE '%{RISK_TERM}%'")
+
+STREAM_CONTRACTS_INGEST_SQL = f"SELECT IDCLIENTE, IDCONTRATO, DATACADASTRO, CONTRATO FROM {_DM}"
+
+STREAM_DUPLICATE_MESSAGES_SQL = """
+SELECT f.p AS first_partition, f.o AS first_offset, copies, f.t AS first_timestamp, last_timestamp
+FROM (SELECT min({'t': "timestamp", 'p': partition, 'o': "offset"}) AS f, count(*) AS copies,
+             max("timestamp") AS last_timestamp
+      FROM contratos_stream WHERE octet_length(value) > 0 GROUP BY value HAVING count(*) >= 2)"""
+
+STREAM_LATE_MESSAGES_SQL = f"""
+SELECT partition, "offset", IDCONTRATO, DATACADASTRO, message_day, days_late FROM (
+  SELECT *, {sql.UTC_DAY} AS message_day,
+         CAST({sql.UTC_DAY} - DATACADASTRO AS INTEGER) AS days_late FROM {_DM})
+WHERE DATACADASTRO IS NOT NULL AND days_late > 1"""
+
+STREAM_QUARANTINE_SQL = """
+SELECT partition, "offset", reason, value FROM (
+  SELECT partition, "offset", value, CASE
+    WHEN s IS NULL OR s = '' OR NOT json_valid(s) OR json_type(CAST(s AS JSON)) <> 'OBJECT' THEN 'not_json'
+    WHEN NOT list_has_all(json_keys(CAST(s AS JSON)), ['idcliente', 'idcontrato', 'datacadastro', 'contrato'])
+      THEN 'missing_field'
+  END AS reason
+  FROM (SELECT *, try(decode(value)) AS s FROM contratos_stream))
+WHERE reason IS NOT NULL"""
