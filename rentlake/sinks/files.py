@@ -10,12 +10,18 @@ from rentlake.sinks.scratch import path_exists
 from rentlake.specs import INGEST_DATE
 
 
-def compact(df: DataFrame, files: int | None = None) -> DataFrame:
-    """Shape the output files of a write. ``files=None`` asks adaptive
-    execution to rebalance into evenly sized partitions; an explicit number
-    coalesces to that many files (1 only when a single file is required)."""
+def compact(df: DataFrame, files: int | None = None, *by: str) -> DataFrame:
+    """Shape the output files of a write.
+
+    ``files=None`` asks adaptive execution to rebalance into evenly sized
+    partitions, hashed by the columns ``by`` when given (the write's
+    partition columns) so that each output directory is written by few
+    tasks. A large directory value, such as an initial full load, is split
+    across tasks instead of landing on one. An explicit number coalesces to
+    that many files (1 only when a single file is required).
+    """
     if files is None:
-        return df.hint("rebalance")
+        return df.hint("rebalance", *by)
     return df.coalesce(files)
 
 
@@ -33,7 +39,7 @@ def write_snapshot(df: DataFrame, path: str, partition_col: str = INGEST_DATE,
     Dynamic partition overwrite touches only the partitions being written, so
     rerunning a day replaces it instead of doubling it.
     """
-    (_writer(compact(df, files), legacy_parquet)
+    (_writer(compact(df, files, partition_col), legacy_parquet)
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
@@ -46,7 +52,7 @@ def write_table(df: DataFrame, path: str, files: int | None = None,
 
 def append_table(df: DataFrame, path: str, partition_col: str | None = None,
                  files: int | None = None) -> None:
-    w = compact(df, files).write.mode("append")
+    w = compact(df, files, *([partition_col] if partition_col else [])).write.mode("append")
     if partition_col:
         w = w.partitionBy(partition_col)
     w.parquet(path)

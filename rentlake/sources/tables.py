@@ -26,6 +26,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def from_records(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
+    """A small in-memory table (for example one message to publish)."""
+    return spark.createDataFrame(rows, schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Whole-table Parquet scan, conformed to ``schema`` when one is given."""
     df = spark.read.parquet(path)
