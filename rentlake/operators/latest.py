@@ -11,20 +11,29 @@ from rentlake.functions.dates import ingest_day
 from rentlake.specs import INGEST_DATE
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = INGEST_DATE) -> DataFrame:
-    """Rows whose ``order_col`` is the greatest for their key (NULL keys
-    included; they compare equal to each other).
-
-    The maximum per key is a partial aggregation (one row per key leaves each
-    map task), and the rows are then kept by a left-semi join on
-    (key, day). A key whose rows all sit on one day is one skewed join
-    partition at most, which adaptive execution splits; no key's rows are
-    ever gathered into one window or one task.
+def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = INGEST_DATE,
+                null_keys: bool = False) -> DataFrame:
+    """Rows whose ``order_col`` is the greatest for their key.
+
+    ``order_col`` holds fixed-width digit text (``yyyyMMdd`` days, zero-padded
+    batch ids); it is compared as an integer so the maximum runs as a hash
+    aggregation. The maximum per key is a partial aggregation (one row per
+    key leaves each map task), and rows are kept by a left-semi join on the
+    key alone: the day test is ``>=`` the maximum, which is the same as
+    equality but keeps the day out of the join keys, so the aggregate's hash
+    partitioning is reused and only the rows themselves are shuffled. A hot
+    key is one skewed join partition at most, which adaptive execution
+    splits; no key's rows are ever gathered into one window. ``null_keys``
+    makes NULL keys one group (NULL-safe equality).
     """
-    latest = df.groupBy(*keys).agg(F.max(order_col).alias("_latest"))
+    order = F.col(order_col).try_cast("bigint")
+    latest = df.groupBy(*keys).agg(F.max(order).alias("_latest"))
     latest = latest.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_latest")
-    cond = [df[k].eqNullSafe(latest[f"_key{i}"]) for i, k in enumerate(keys)]
-    cond.append(df[order_col] == latest["_latest"])
+    if null_keys:
+        cond = [df[k].eqNullSafe(latest[f"_key{i}"]) for i, k in enumerate(keys)]
+    else:
+        cond = [df[k] == latest[f"_key{i}"] for i, k in enumerate(keys)]
+    cond.append(df[order_col].try_cast("bigint") >= latest["_latest"])
     return df.join(latest, cond, "left_semi")
 
 

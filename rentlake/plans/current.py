@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import ingest_day
@@ -118,7 +118,45 @@ SELECT {key}, {name}, day AS valid_from, valid_to{extra} FROM (
 """
 
 
+def agent_branch_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods during which each agent worked at each branch (upper-cased,
+    trimmed), from the sequence of daily extracts; a status-only change
+    opens no period."""
+    from rentlake.functions.text import trim_spaces
+
+    raw = RawTables(spark, source_dir).despachantes()
+    periods = validity_periods(raw, "IDDESPACHANTE", trim_spaces(F.upper("FILIAL")),
+                               ingest_day(INGEST_DATE), "FILIAL")
+    return periods
+
+
+def contract_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a contract document's text after its first export:
+    one row per document id and day on which its text differs from the text
+    exported before (compared by MD5 digest), with the contract number."""
+    raw = RawTables(spark, source_dir).contratos().withColumn("oid", F.col("_id")["$oid"])
+    periods = validity_periods(raw, "oid", F.md5("contrato"), ingest_day(INGEST_DATE),
+                               "text_digest")
+    first = F.min("valid_from").over(Window.partitionBy("oid"))
+    amended = (periods.withColumn("first_export", first)
+               .where(F.col("valid_from") > F.col("first_export")))
+    numbers = raw.select("oid", F.col("idcontrato").alias("IDCONTRATO")).distinct()
+    return (amended.join(numbers, "oid")
+            .select("oid", "IDCONTRATO", F.col("valid_from").alias("amended_on"),
+                    "text_digest"))
+
+
 CUSTOMER_STATUS_HISTORY_SQL = _periods_sql("clientes", "IDCLIENTE", "upper(STATUS)", "STATUS", True)
+AGENT_BRANCH_HISTORY_SQL = _periods_sql("despachantes", "IDDESPACHANTE", "trim(upper(FILIAL))",
+                                        "FILIAL", True)
+CONTRACT_AMENDMENTS_SQL = f"""
+WITH p AS ({_periods_sql("(SELECT *, _id['$oid'] AS oid FROM contratos) c", "oid", "md5(contrato)",
+                         "text_digest", False)}),
+a AS (SELECT *, min(valid_from) OVER (PARTITION BY oid) AS first_export FROM p)
+SELECT a.oid, n.IDCONTRATO, a.valid_from AS amended_on, a.text_digest
+FROM a JOIN (SELECT DISTINCT _id['$oid'] AS oid, idcontrato AS IDCONTRATO FROM contratos) n
+  ON a.oid = n.oid
+WHERE a.valid_from > a.first_export"""
 VEHICLE_RATE_HISTORY_SQL = _periods_sql("veiculos", "IDVEICULO", sql.money("DIARIA"), "DIARIA",
                                         False)
 

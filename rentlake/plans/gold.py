@@ -138,8 +138,8 @@ def build_silver(spark: SparkSession, raw: RawTables, lake: Lake,
     table (equal to running the days one by one, which the history rules
     guarantee)."""
     days = [d for d in ingest_days(raw) if until is None or d <= until]
-    run_bronze(spark, raw, lake, days)
-    run_silver(spark, lake, days)
+    run_bronze(spark, raw, lake, days, count=False)
+    run_silver(spark, lake, days, count=False)
 
 
 def gold_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ from rentlake.specs import BATCH_TABLES, GOLD_TABLES, INGEST_DATE, RISK_TERM, SP
 
 TABLES = tuple(t.name for t in BATCH_TABLES)
 
+# Key columns of each silver table, used to narrow history comparisons.
+SILVER_KEYS = {
+    "clientes": ("IDCLIENTE",),
+    "despachantes": ("IDDESPACHANTE",),
+    "veiculos": ("IDVEICULO",),
+    "locacao": ("IDLOCACAO", "IDCLIENTE", "IDDESPACHANTE"),
+    "contratos": ("IDCONTRATO",),
+}
+
 
 def bronze_schema(table: str) -> T.StructType:
     """Schema of a bronze table: the raw schema after the bronze rule."""
@@ -76,31 +85,32 @@ class Lake:
 
 
 def run_bronze(spark: SparkSession, raw: RawTables, lake: Lake, days: list[str],
-               tables: tuple[str, ...] = TABLES) -> list[tuple[str, int]]:
+               tables: tuple[str, ...] = TABLES, count: bool = True) -> list[tuple[str, int]]:
     """Raw to bronze for the given days: mask each table by its bronze rule
     and replace exactly those days' partitions. Returns the rows now stored
-    for the days, per table."""
+    for the days, per table (-1 when ``count`` is off, for bulk builds)."""
     for d in days:
         validate_day(d)
     out = []
     for t in tables:
         rows = raw.table(t).where(F.col(INGEST_DATE).isin(days))
         write_snapshot(BRONZE_RULES[t](rows), lake.path("bronze", t))
-        stored = lake.bronze(spark, t).where(F.col(INGEST_DATE).isin(days)).count()
+        stored = (lake.bronze(spark, t).where(F.col(INGEST_DATE).isin(days)).count()
+                  if count else -1)
         out.append((t, stored))
     return out
 
 
 def run_silver(spark: SparkSession, lake: Lake, days: list[str],
-               tables: tuple[str, ...] = TABLES) -> list[tuple[str, int]]:
+               tables: tuple[str, ...] = TABLES, count: bool = True) -> list[tuple[str, int]]:
     """Bronze to silver for the given days: clean by each table's silver rule
     and append the distinct rows not yet in the history. Returns each silver
-    table's row count afterwards."""
+    table's row count afterwards (-1 when ``count`` is off)."""
     out = []
     for t in tables:
         bronze = lake.bronze(spark, t).where(F.col(INGEST_DATE).isin(days))
-        append_new_rows(silver_rows(bronze, t), lake.path("silver", t))
-        out.append((t, lake.silver(spark, t).count()))
+        append_new_rows(silver_rows(bronze, t), lake.path("silver", t), keys=SILVER_KEYS[t])
+        out.append((t, lake.silver(spark, t).count() if count else -1))
     return out
 
 
@@ -171,8 +181,8 @@ def backfill(spark: SparkSession, raw: RawTables, lake: Lake, until: str | None
     todo = [d for d in days if d not in _done_days(spark, lake)]
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
-        run_bronze(spark, raw, lake, chunk)
-        run_silver(spark, lake, chunk)
+        run_bronze(spark, raw, lake, chunk, count=False)
+        run_silver(spark, lake, chunk, count=False)
         _mark_done(spark, lake, chunk)
     return todo
 

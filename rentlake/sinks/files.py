@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.operators.history import align, check_schema, new_rows
@@ -80,21 +83,50 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return stored.select(*[f.name for f in schema.fields])
 
 
-def append_new_rows(today: DataFrame, path: str, files: int | None = None) -> int:
+# Today's distinct keys are broadcast to narrow the stored history before the
+# comparison only up to this many keys; beyond it the whole history is compared.
+KEY_FILTER_MAX_KEYS = 2_000_000
+
+
+def _history_candidates(today: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """History rows that could equal one of today's rows: those whose key
+    occurs today. An equal row shares every column, the key included, so no
+    match is lost. With a bounded set of today's keys the filter is a
+    broadcast semi join: history is scanned but not shuffled, and only the
+    candidates reach the comparison."""
+    today_keys = today.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+    if today_keys.count() > KEY_FILTER_MAX_KEYS:
+        return history
+    cond = [history[k].eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return history.join(F.broadcast(today_keys), cond, "left_semi")
+
+
+def append_new_rows(today: DataFrame, path: str, files: int | None = None,
+                    keys: Sequence[str] | None = None) -> int:
     """Append to the history at ``path`` the distinct rows of ``today`` that it
     does not hold yet; returns how many were added.
 
     Nothing stored is rewritten or deleted, so a failed run leaves the
     history as it was, a rerun adds nothing, and the stored set is the same
-    whatever order days are merged in. Assumes one writer per table.
+    whatever order days are merged in. Columns are matched by name and a
+    changed schema raises. With ``keys``, only history rows sharing a key
+    with today's rows are compared (see ``_history_candidates``), so a daily
+    merge shuffles the day and its matching history, not all history.
+    Assumes one writer per table.
     """
     spark = today.sparkSession
+    exists = path_exists(spark, path)
     history = read_history(spark, path, today.schema)
-    fresh = new_rows(align(today, history.schema), history)
+    today = align(today, history.schema)
+    if not exists:
+        fresh = today.distinct()
+    else:
+        candidates = _history_candidates(today, history, keys) if keys else history
+        fresh = new_rows(today, candidates)
     fresh = fresh.persist()
     try:
         added = fresh.count()
-        if added or not path_exists(spark, path):
+        if added or not exists:
             compact(fresh, files).write.mode("append").parquet(path)
     finally:
         fresh.unpersist()

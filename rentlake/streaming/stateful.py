@@ -92,7 +92,7 @@ def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
     if schema:
         reader = reader.schema(f"{schema}, {BATCH} string")
     log = reader.parquet(path)
-    return latest_rows(log, keys, BATCH).drop(BATCH)
+    return latest_rows(log, keys, BATCH, null_keys=True).drop(BATCH)
 
 
 def risk_alerts(messages: DataFrame, term: str = RISK_TERM) -> DataFrame:
