@@ -64,8 +64,6 @@ def _norm(v):
         return bytes(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, int):
-        return float(v) if False else v
     return v
 
 
