@@ -69,6 +69,9 @@ def rentals_by_agent_as_written(locacao: DataFrame, veiculos: DataFrame,
              .groupBy("MODELO", "ANO", "MES").agg(F.sum("n").alias("n")))
     agents = despachantes.groupBy(F.col("IDDESPACHANTE").alias("ID")).agg(
         F.count(F.lit(1)).alias("copies"))
+    # the size check materialises the small model-month side once; the
+    # product then reads it from memory (or recomputes it if it is lost)
+    pairs = pairs.persist()
     if pairs.count() <= MODEL_MONTH_BROADCAST_ROWS:
         pairs = F.broadcast(pairs)
     return (agents.crossJoin(pairs)

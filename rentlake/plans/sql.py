@@ -1,6 +1,6 @@
 """SQL fragments (DuckDB dialect) that state the typing rules in plain SQL.
 
-They build the reference SQL kept beside each job, which the test suite runs
+They build the expected-result SQL kept beside each job, which the test suite runs
 in DuckDB over the same tables and compares with the Spark result.
 """
 

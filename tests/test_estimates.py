@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL: approximate aggregates against exact
+"""Queries without exact expected-result SQL: approximate aggregates against exact
 values, identity clusters against a brute-force union-find, and the revenue
 forecast's shape and fit."""
 

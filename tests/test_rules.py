@@ -7,7 +7,6 @@ import datetime as dt
 import hashlib
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from rentlake.functions import (carries_taxpayer_number, epoch_ms_to_date, parse_day_first,
                                 pseudonymize, to_money)
