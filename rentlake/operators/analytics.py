@@ -46,6 +46,35 @@ def revenue_by_branch_month(rentals: DataFrame, agents: DataFrame) -> DataFrame:
     return out.select("FILIAL", "ANO", "MES", "rentals", "revenue")
 
 
+def revenue_by_branch_at_rental(rentals: DataFrame, branch_periods: DataFrame) -> DataFrame:
+    """Revenue and rentals per branch and month, crediting each rental to the
+    branch its agent had on the rental day (an as-of join).
+
+    ``branch_periods`` holds IDDESPACHANTE, FILIAL, valid_from, valid_to.
+    Rental days before an agent's first known period take its first branch;
+    periods are half-open [valid_from, valid_to), so exactly one covers each
+    day. Rentals are aggregated per (agent, day) first, so the range join
+    sees at most one row per agent and day however busy the agent is, and
+    it is an equi-join on the agent with a range condition, never a
+    product. Rentals of agents with no extract are left out.
+    """
+    per_day = (_dated(rentals).groupBy("IDDESPACHANTE", "DATALOCACAO", "ANO", "MES")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("TOTAL").alias("rev")))
+    first = F.min("valid_from").over(Window.partitionBy("IDDESPACHANTE"))
+    periods = (branch_periods.withColumn("_first", first)
+               .select(F.col("IDDESPACHANTE").alias("_agent"), "FILIAL",
+                       F.when(F.col("valid_from") == F.col("_first"), F.lit(None).cast("date"))
+                       .otherwise(F.col("valid_from")).alias("_from"),
+                       F.col("valid_to").alias("_to")))
+    day = F.col("DATALOCACAO")
+    cond = ((per_day["IDDESPACHANTE"] == periods["_agent"])
+            & (periods["_from"].isNull() | (day >= periods["_from"]))
+            & (periods["_to"].isNull() | (day < periods["_to"])))
+    joined = per_day.join(periods, cond)
+    return (joined.groupBy("FILIAL", "ANO", "MES")
+            .agg(F.sum("n").alias("rentals"), F.sum("rev").cast(REVENUE_TYPE).alias("revenue")))
+
+
 def agent_monthly_performance(rentals: DataFrame) -> DataFrame:
     """Rentals opened, closed and revenue per agent id and month."""
     return (_dated(rentals).groupBy("IDDESPACHANTE", "ANO", "MES")

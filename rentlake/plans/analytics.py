@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators import analytics
 from rentlake.plans import sql
+from rentlake.plans.current import AGENT_BRANCH_HISTORY_SQL
 from rentlake.plans.current import (
     current_agents_of, current_contracts_of, current_customers_of, current_rentals_of,
     current_vehicles_of)
@@ -31,6 +32,16 @@ def revenue_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
                                              current_agents_of(raw.despachantes()))
 
 
+def revenue_by_branch_at_rental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and rentals per branch and month, each rental credited to the
+    branch its agent had on the rental day."""
+    from rentlake.plans.current import agent_branch_history
+
+    return analytics.revenue_by_branch_at_rental(
+        current_rentals_of(_raw(spark, source_dir).locacao()),
+        agent_branch_history(spark, source_dir))
+
+
 def agent_monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals opened and closed and revenue per agent and month."""
     return analytics.agent_monthly_performance(current_rentals_of(_raw(spark, source_dir).locacao()))
@@ -124,6 +135,16 @@ SELECT trim(upper(a.FILIAL)) AS FILIAL, r.ANO, r.MES, count(*) AS rentals,
        CAST(sum(r.TOTAL) AS DECIMAL(20,2)) AS revenue
 FROM {_DATED} r JOIN {_CA} a ON r.IDDESPACHANTE = a.IDDESPACHANTE GROUP BY ALL"""
 
+REVENUE_BY_BRANCH_AT_RENTAL_SQL = f"""
+WITH p AS ({AGENT_BRANCH_HISTORY_SQL}),
+q AS (SELECT IDDESPACHANTE, FILIAL, valid_to,
+             CASE WHEN valid_from = min(valid_from) OVER (PARTITION BY IDDESPACHANTE) THEN NULL
+                  ELSE valid_from END AS f FROM p)
+SELECT q.FILIAL, r.ANO, r.MES, count(*) AS rentals, CAST(sum(r.TOTAL) AS DECIMAL(20,2)) AS revenue
+FROM {_DATED} r JOIN q ON r.IDDESPACHANTE = q.IDDESPACHANTE
+ AND (q.f IS NULL OR r.DATALOCACAO >= q.f) AND (q.valid_to IS NULL OR r.DATALOCACAO < q.valid_to)
+GROUP BY ALL"""
+
 AGENT_MONTHLY_PERFORMANCE_SQL = f"""
 SELECT IDDESPACHANTE, ANO, MES, count(*) AS rentals, count(DATAENTREGA) AS closed,
        CAST(sum(TOTAL) AS DECIMAL(20,2)) AS revenue FROM {_DATED} GROUP BY ALL"""

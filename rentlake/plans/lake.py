@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,17 @@ SILVER_KEYS = {
 }
 
 
+def per_table(fn: Callable[[str], tuple], tables: Sequence[str]) -> list[tuple]:
+    """Run one independent pipeline per table concurrently and return the
+    results in table order. Each pipeline submits its own Spark jobs; the
+    scheduler interleaves them, so small tables do not wait for large ones
+    and the cluster stays busy. The first failure is raised."""
+    if len(tables) <= 1:
+        return [fn(t) for t in tables]
+    with ThreadPoolExecutor(max_workers=len(tables), thread_name_prefix="lake-table") as pool:
+        return list(pool.map(fn, tables))
+
+
 def bronze_schema(table: str) -> T.StructType:
     """Schema of a bronze table: the raw schema after the bronze rule."""
     raw = SPECS[table].schema
@@ -91,14 +104,15 @@ def run_bronze(spark: SparkSession, raw: RawTables, lake: Lake, days: list[str],
     for the days, per table (-1 when ``count`` is off, for bulk builds)."""
     for d in days:
         validate_day(d)
-    out = []
-    for t in tables:
+
+    def one(t: str) -> tuple[str, int]:
         rows = raw.table(t).where(F.col(INGEST_DATE).isin(days))
         write_snapshot(BRONZE_RULES[t](rows), lake.path("bronze", t))
         stored = (lake.bronze(spark, t).where(F.col(INGEST_DATE).isin(days)).count()
                   if count else -1)
-        out.append((t, stored))
-    return out
+        return (t, stored)
+
+    return per_table(one, tables)
 
 
 def run_silver(spark: SparkSession, lake: Lake, days: list[str],
@@ -106,12 +120,13 @@ def run_silver(spark: SparkSession, lake: Lake, days: list[str],
     """Bronze to silver for the given days: clean by each table's silver rule
     and append the distinct rows not yet in the history. Returns each silver
     table's row count afterwards (-1 when ``count`` is off)."""
-    out = []
-    for t in tables:
+
+    def one(t: str) -> tuple[str, int]:
         bronze = lake.bronze(spark, t).where(F.col(INGEST_DATE).isin(days))
         append_new_rows(silver_rows(bronze, t), lake.path("silver", t), keys=SILVER_KEYS[t])
-        out.append((t, lake.silver(spark, t).count() if count else -1))
-    return out
+        return (t, lake.silver(spark, t).count() if count else -1)
+
+    return per_table(one, tables)
 
 
 def gold_reports(silver: dict[str, DataFrame], term: str = RISK_TERM) -> dict[str, DataFrame]:
@@ -130,11 +145,13 @@ def run_gold(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
     """Silver to gold: recompute the five reports from silver only and replace
     each gold table. Returns each gold table's row count."""
     silver = {t: lake.silver(spark, t) for t in TABLES}
-    out = []
-    for name, df in gold_reports(silver).items():
-        write_table(df, lake.path("gold", name))
-        out.append((name, lake.gold(spark, name).count()))
-    return out
+    frames = gold_reports(silver)
+
+    def one(name: str) -> tuple[str, int]:
+        write_table(frames[name], lake.path("gold", name))
+        return (name, lake.gold(spark, name).count())
+
+    return per_table(one, list(frames))
 
 
 def run_day(spark: SparkSession, raw: RawTables, lake: Lake, day: str) -> DataFrame:
@@ -194,6 +211,7 @@ def _counts(spark: SparkSession, rows: list[tuple], names: tuple[str, ...]) -> D
 
 def layer_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Row count of every silver and gold table."""
-    rows = [("silver", t, lake.silver(spark, t).count()) for t in TABLES]
-    rows += [("gold", g, lake.gold(spark, g).count()) for g in GOLD_TABLES.values()]
+    rows = per_table(lambda t: ("silver", t, lake.silver(spark, t).count()), TABLES)
+    rows += per_table(lambda g: ("gold", g, lake.gold(spark, g).count()),
+                      list(GOLD_TABLES.values()))
     return _counts(spark, rows, ("layer", "table", "rows"))
