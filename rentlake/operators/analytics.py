@@ -127,9 +127,8 @@ def fleet_utilization_month(rentals: DataFrame, period_end: str = BUSINESS_END_D
     bounded by vehicles x days.
     """
     start = F.col("DATALOCACAO")
-    end = F.coalesce(F.date_sub(F.col("DATAENTREGA"), 1), F.lit(period_end).cast("date"))
-    end = F.when(F.col("DATAENTREGA").isNull(), F.lit(period_end).cast("date")).otherwise(end)
-    end = F.greatest(start, end)
+    last_day = F.coalesce(F.date_sub(F.col("DATAENTREGA"), 1), F.lit(period_end).cast("date"))
+    end = F.greatest(start, last_day)
     intervals = (rentals.where(start.isNotNull())
                  .select("IDVEICULO", start.alias("s"), end.alias("e")).distinct())
     days = (intervals.select("IDVEICULO", F.explode(F.sequence("s", "e")).alias("day"))
