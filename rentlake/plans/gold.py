@@ -96,40 +96,60 @@ def risk_contracts_stream(spark: SparkSession, source_dir: str, term: str = RISK
     return reports.risk_contracts(messages, term)
 
 
-_SR, _SV, _SA, _SC = sql.SILVER_RENTALS, sql.SILVER_VEHICLES, sql.SILVER_AGENTS, sql.SILVER_CUSTOMERS
 _YM = "year(l.DATALOCACAO) AS ANO, month(l.DATALOCACAO) AS MES"
 
-RENTALS_BY_MODEL_SQL = f"""
-SELECT v.MODELO, {_YM}, count(*) AS TOTAL
-FROM {_SR} l JOIN {_SV} v ON v.IDVEICULO = l.IDVEICULO
-GROUP BY ALL ORDER BY TOTAL DESC, MODELO, ANO, MES"""
 
-RENTALS_BY_AGENT_SQL = f"""
+def report_sql(report: str, until: str | None = None) -> str:
+    """Expected-result SQL of a gold report over silver built from the ingest
+    days up to ``until`` (all days when None)."""
+    sr, sv = sql.silver_rentals(until), sql.silver_vehicles(until)
+    sa, sc = sql.silver_agents(until), sql.silver_customers(until)
+    return {
+        "rentals_by_model": f"""
+SELECT v.MODELO, {_YM}, count(*) AS TOTAL
+FROM {sr} l JOIN {sv} v ON v.IDVEICULO = l.IDVEICULO
+GROUP BY ALL ORDER BY TOTAL DESC, MODELO, ANO, MES""",
+        "rentals_by_agent": f"""
 SELECT d.IDDESPACHANTE AS ID, v.MODELO, {_YM}, count(l.TOTAL) AS TOTAL
-FROM {_SR} l JOIN {_SV} v ON l.IDVEICULO = v.IDVEICULO
-JOIN {_SA} d ON l.IDDESPACHANTE = d.IDDESPACHANTE
-GROUP BY ALL ORDER BY TOTAL DESC, ID, MODELO, ANO, MES"""
-
-# The agent report exactly as originally written: the agent condition
-# compares the rental's agent id with itself.
-RENTALS_BY_AGENT_AS_WRITTEN_SQL = f"""
+FROM {sr} l JOIN {sv} v ON l.IDVEICULO = v.IDVEICULO
+JOIN {sa} d ON l.IDDESPACHANTE = d.IDDESPACHANTE
+GROUP BY ALL ORDER BY TOTAL DESC, ID, MODELO, ANO, MES""",
+        # the agent report exactly as originally written: the agent condition
+        # compares the rental's agent id with itself
+        "rentals_by_agent_as_written": f"""
 SELECT d.IDDESPACHANTE AS ID, v.MODELO, {_YM}, count(l.TOTAL) AS TOTAL
-FROM {_SR} l JOIN {_SV} v ON l.IDVEICULO = v.IDVEICULO
-JOIN {_SA} d ON l.IDDESPACHANTE = l.IDDESPACHANTE
-GROUP BY ALL ORDER BY TOTAL DESC, ID, MODELO, ANO, MES"""
+FROM {sr} l JOIN {sv} v ON l.IDVEICULO = v.IDVEICULO
+JOIN {sa} d ON l.IDDESPACHANTE = l.IDDESPACHANTE
+GROUP BY ALL ORDER BY TOTAL DESC, ID, MODELO, ANO, MES""",
+        "monthly_revenue": f"""
+SELECT {_YM}, CAST(sum(l.TOTAL) AS DOUBLE) AS TOTAL FROM {sr} l
+GROUP BY ALL ORDER BY ANO, MES""",
+        "rentals_by_customer": f"""
+SELECT c.IDCLIENTE AS ID, month(l.DATALOCACAO) AS MES, year(l.DATALOCACAO) AS ANO, count(*) AS TOTAL
+FROM {sr} l JOIN {sc} c ON c.IDCLIENTE = l.IDCLIENTE
+GROUP BY ALL ORDER BY ID, ANO, MES""",
+        "risk_contracts": f"""
+SELECT IDCONTRATO AS ID, IDCLIENTE FROM {sql.silver_contracts(until)}
+WHERE CONTRATO LIKE '%{RISK_TERM}%' ORDER BY ID DESC""",
+    }[report]
 
-MONTHLY_REVENUE_SQL = f"""
-SELECT {_YM}, CAST(sum(l.TOTAL) AS DOUBLE) AS TOTAL FROM {_SR} l
-GROUP BY ALL ORDER BY ANO, MES"""
 
-RENTALS_BY_CUSTOMER_SQL = f"""
-SELECT c.IDCLIENTE AS ID, month(l.DATALOCACAO) AS MES, year(l.DATALOCACAO) AS ANO, count(*) AS TOTAL
-FROM {_SR} l JOIN {_SC} c ON c.IDCLIENTE = l.IDCLIENTE
-GROUP BY ALL ORDER BY ID, ANO, MES"""
+RENTALS_BY_MODEL_SQL = report_sql("rentals_by_model")
+RENTALS_BY_AGENT_SQL = report_sql("rentals_by_agent")
+RENTALS_BY_AGENT_AS_WRITTEN_SQL = report_sql("rentals_by_agent_as_written")
+MONTHLY_REVENUE_SQL = report_sql("monthly_revenue")
+RENTALS_BY_CUSTOMER_SQL = report_sql("rentals_by_customer")
+RISK_CONTRACTS_SQL = report_sql("risk_contracts")
 
-RISK_CONTRACTS_SQL = f"""
-SELECT IDCONTRATO AS ID, IDCLIENTE FROM {sql.SILVER_CONTRACTS}
-WHERE CONTRATO LIKE '%{RISK_TERM}%' ORDER BY ID DESC"""
+
+def gold_counts_sql(until: str | None = None) -> list[tuple[tuple[str, ...], str]]:
+    """(gold table name, report subquery) pairs for row-count SQL."""
+    return [((GOLD_TABLES[r],), f"({report_sql(r, until)})")
+            for r in ("rentals_by_customer", "rentals_by_model", "rentals_by_agent",
+                      "monthly_revenue", "risk_contracts")]
+
+
+GOLD_REPORTS_RUN_SQL = sql.counts(gold_counts_sql(), ("report",))
 
 
 def build_silver(spark: SparkSession, raw: RawTables, lake: Lake,

@@ -64,22 +64,59 @@ CURRENT_CONTRACTS = (
     f"{day_first('datacadastro')} AS DATACADASTRO, contrato AS CONTRATO, {ingest_day()} AS updated "
     f"FROM {latest('contratos', '_id')})")
 
-SILVER_RENTALS = f"(SELECT DISTINCT {SILVER_RENTAL_COLUMNS} FROM locacao)"
-SILVER_VEHICLES = (
-    f"(SELECT DISTINCT IDVEICULO, DATAAQUISICAO, ANO, upper(MODELO) AS MODELO, PLACA, "
-    f"upper(STATUS) AS STATUS, {money('DIARIA')} AS DIARIA FROM veiculos "
-    f"WHERE upper(STATUS) = 'DISPONÍVEL')")
-SILVER_AGENTS = (
-    "(SELECT DISTINCT IDDESPACHANTE, 'ANONIMIZADO' AS NOME, upper(STATUS) AS STATUS, "
-    "upper(FILIAL) AS FILIAL FROM despachantes WHERE upper(STATUS) = 'ATIVO')")
-SILVER_CUSTOMERS = (
-    f"(SELECT DISTINCT IDCLIENTE, md5(CPF) AS CPF, md5(CNH) AS CNH, VALIDADECNH, "
-    f"'ANONIMIZADO' AS NOME, {epoch_date('DATACADASTRO')} AS DATACADASTRO, "
-    f"{epoch_date('DATANASCIMENTO')} AS DATANASCIMENTO, '0' AS TELEFONE, upper(STATUS) AS STATUS "
-    f"FROM clientes WHERE upper(STATUS) = 'ATIVO')")
-SILVER_CONTRACTS = (
-    f"(SELECT DISTINCT idcontrato AS IDCONTRATO, idcliente AS IDCLIENTE, "
-    f"{day_first('datacadastro')} AS DATACADASTRO, contrato AS CONTRATO FROM contratos)")
+def _until(day: str | None, glue: str = "WHERE") -> str:
+    return f" {glue} ingest_date <= '{day}'" if day else ""
+
+
+def silver_rentals(until: str | None = None) -> str:
+    """silver rentals built from the ingest days up to ``until`` (all when None)."""
+    return f"(SELECT DISTINCT {SILVER_RENTAL_COLUMNS} FROM locacao{_until(until)})"
+
+
+def silver_vehicles(until: str | None = None) -> str:
+    return (f"(SELECT DISTINCT IDVEICULO, DATAAQUISICAO, ANO, upper(MODELO) AS MODELO, PLACA, "
+            f"upper(STATUS) AS STATUS, {money('DIARIA')} AS DIARIA FROM veiculos "
+            f"WHERE upper(STATUS) = 'DISPONÍVEL'{_until(until, 'AND')})")
+
+
+def silver_agents(until: str | None = None) -> str:
+    return ("(SELECT DISTINCT IDDESPACHANTE, 'ANONIMIZADO' AS NOME, upper(STATUS) AS STATUS, "
+            "upper(FILIAL) AS FILIAL FROM despachantes "
+            f"WHERE upper(STATUS) = 'ATIVO'{_until(until, 'AND')})")
+
+
+def silver_customers(until: str | None = None) -> str:
+    return (f"(SELECT DISTINCT IDCLIENTE, md5(CPF) AS CPF, md5(CNH) AS CNH, VALIDADECNH, "
+            f"'ANONIMIZADO' AS NOME, {epoch_date('DATACADASTRO')} AS DATACADASTRO, "
+            f"{epoch_date('DATANASCIMENTO')} AS DATANASCIMENTO, '0' AS TELEFONE, "
+            f"upper(STATUS) AS STATUS FROM clientes WHERE upper(STATUS) = 'ATIVO'{_until(until, 'AND')})")
+
+
+def silver_contracts(until: str | None = None) -> str:
+    return (f"(SELECT DISTINCT idcontrato AS IDCONTRATO, idcliente AS IDCLIENTE, "
+            f"{day_first('datacadastro')} AS DATACADASTRO, contrato AS CONTRATO "
+            f"FROM contratos{_until(until)})")
+
+
+SILVER_RENTALS = silver_rentals()
+SILVER_VEHICLES = silver_vehicles()
+SILVER_AGENTS = silver_agents()
+SILVER_CUSTOMERS = silver_customers()
+SILVER_CONTRACTS = silver_contracts()
+
+# Silver table builders keyed by raw table name.
+SILVER = {"clientes": silver_customers, "despachantes": silver_agents,
+          "veiculos": silver_vehicles, "locacao": silver_rentals, "contratos": silver_contracts}
+
+
+def counts(rows: list[tuple[str, str]], names: tuple[str, ...] = ("table",)) -> str:
+    """A UNION ALL of labelled row counts: each item is (labels, subquery)."""
+    parts = []
+    for labels, sub in rows:
+        cols = ", ".join(f"'{v}' AS \"{n}\"" for v, n in zip(labels, names))
+        parts.append(f"SELECT {cols}, count(*) AS \"rows\" FROM {sub} AS _t")
+    return " UNION ALL ".join(parts)
+
 
 # Contract messages decoded: bytes that are valid UTF-8 holding one JSON
 # object give their four fields (case-sensitive keys); anything else gives
