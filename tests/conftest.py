@@ -29,6 +29,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", checkpoints)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="rentlake-warehouse-"))
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
