@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlake.functions.dates import utc_day
 from rentlake.operators.latest import latest_rows
+from rentlake.sinks.scratch import list_names, path_exists
 from rentlake.specs import RISK_TERM
 from rentlake.streaming.decode import decoded_columns
 
@@ -84,17 +85,62 @@ def start_changelog(aggregate: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _batches(spark: SparkSession, path: str) -> list[str]:
+    return [n.split("=", 1)[1] for n in list_names(spark, path) if n.startswith(f"{BATCH}=")]
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    done = [n.split("=", 1)[1] for n in list_names(spark, f"{path}/{SNAPSHOTS}")
+            if n.startswith("through=")
+            and path_exists(spark, f"{path}/{SNAPSHOTS}/{n}/_SUCCESS")]
+    return max(done) if done else None
+
+
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
                    schema: str | None = None) -> DataFrame:
     """The current result of a changelog: each group's row from its latest
-    batch."""
+    batch. When a compacted snapshot exists, only the batches after it are
+    read besides the snapshot (the batch filter prunes partitions)."""
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, {BATCH} string")
+    snap = _latest_snapshot(spark, path)
     log = reader.parquet(path)
+    if snap is not None:
+        log = log.where(F.col(BATCH) > F.lit(snap))
+        base = spark.read.schema(log.schema).parquet(f"{path}/{SNAPSHOTS}/through={snap}")
+        log = base.unionByName(log)
     return latest_rows(log, keys, BATCH, null_keys=True).drop(BATCH)
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str],
+                      schema: str | None = None) -> str | None:
+    """Fold every batch written so far into a new snapshot directory
+    (``_snapshots/through=<last batch>``) holding one row per group. The
+    changelog itself is never rewritten, so a running query keeps appending
+    safely and a failed compaction leaves no partial snapshot in use (only
+    snapshots with a success marker are read). Returns the batch folded up
+    to, or None when there is nothing new."""
+    batches = _batches(spark, path)
+    if not batches:
+        return None
+    last = max(batches)
+    if last == _latest_snapshot(spark, path):
+        return None
+    reader = spark.read.schema(f"{schema}, {BATCH} string") if schema else spark.read
+    through = reader.parquet(path).where(F.col(BATCH) <= F.lit(last))
+    snap = _latest_snapshot(spark, path)
+    if snap is not None:
+        base = spark.read.schema(through.schema).parquet(f"{path}/{SNAPSHOTS}/through={snap}")
+        through = base.unionByName(through.where(F.col(BATCH) > F.lit(snap)))
+    folded = latest_rows(through, keys, BATCH, null_keys=True)
+    folded.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/through={last}")
+    return last
+
+
 def risk_alerts(messages: DataFrame, term: str = RISK_TERM) -> DataFrame:
     """One alert row per risk message, as soon as it arrives (stateless)."""
     return (decoded_stream(messages).where(is_risk(term))

@@ -132,6 +132,29 @@ def test_fan_out_survives_stop_and_partial_batch(spark, topic):
     assert raw.where(F.col("original_message").isNotNull()).count() == 3 * 5
 
 
+def test_compacted_changelog_reads_the_same(spark):
+    root = scratch_dir(spark, "t-compact")
+    source = f"{root}/topic"
+    rows = topic_rows(MESSAGES * 3)
+    stage_topic(spark, rows[:10], source, 2)
+
+    def run():
+        agg = stateful.contracts_per_arrival_day(read_messages(spark, source, max_files_per_trigger=1))
+        stateful.start_changelog(agg, f"{root}/t", f"{root}/ck", available_now=True).awaitTermination()
+
+    keys, sch = ["day"], "day date, messages bigint, decoded bigint, risk bigint"
+    run()
+    before = sorted(map(tuple, stateful.read_changelog(spark, f"{root}/t", keys, sch).collect()))
+    assert stateful.compact_changelog(spark, f"{root}/t", keys, sch) is not None
+    assert stateful.compact_changelog(spark, f"{root}/t", keys, sch) is None
+    assert sorted(map(tuple, stateful.read_changelog(spark, f"{root}/t", keys, sch).collect())) == before
+    stage_topic(spark, rows[10:], source, 2)
+    run()
+    stateful.compact_changelog(spark, f"{root}/t", keys, sch)
+    got = {r.day: r.messages for r in stateful.read_changelog(spark, f"{root}/t", keys, sch).collect()}
+    assert sum(got.values()) == len(rows)
+
+
 def test_daily_counts_survive_restart(spark):
     root = scratch_dir(spark, "t-counts")
     source = f"{root}/topic"
