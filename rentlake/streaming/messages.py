@@ -48,13 +48,15 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
     ``not_json``: empty, not valid UTF-8, or not one JSON object. The text is
     parsed as a map of all top-level keys, which fails on truncation and on
-    non-objects; trailing text after the closing brace also fails.
+    non-objects; text after the closing brace, other than whitespace, also
+    fails.
     ``missing_field``: an object lacking one of the four keys (a key present
     with JSON null is present).
     """
     text = message_text("value")
     keys = F.from_json(text, "map<string,string>")
-    complete = F.rtrim(text).endswith("}")
+    # the object must end the text, apart from JSON whitespace
+    complete = text.rlike(r"\}[ \t\n\r]*\z")
     not_json = (text.isNull() | (F.length(text) == 0) | keys.isNull() | ~complete)
     missing = None
     for f in MESSAGE_FIELDS:

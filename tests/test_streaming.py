@@ -31,6 +31,8 @@ MESSAGES = [
     b'\xff\xfe{"idcliente": "12"}',
     b'{"idcliente": null, "idcontrato": "1048", "datacadastro": "02/05/2022"}',
     b'[1, 2]',
+    b'{"idcliente": "13", "idcontrato": "1049", "datacadastro": "03/05/2022", "contrato": "x"}\n',
+    b'{"idcliente": "14", "idcontrato": "1050", "datacadastro": "03/05/2022", "contrato": "x"} tail',
 ]
 
 
@@ -60,7 +62,7 @@ def test_quarantine_reasons(topic):
     got = {r.offset: (r.reason, bytes(r.value)) for r in msg.quarantine(topic).collect()}
     assert {k: v[0] for k, v in got.items()} == {
         2: "missing_field", 5: "not_json", 6: "not_json", 7: "not_json", 8: "missing_field",
-        9: "not_json"}
+        9: "not_json", 11: "not_json"}
     assert got[7][1] == MESSAGES[7]
 
 
