@@ -20,10 +20,11 @@ def identity_clusters(clientes: DataFrame, id_col: str = "IDCLIENTE",
     a value shared by millions of ids costs millions of edges, not their
     square. Each round propagates minimum labels id -> group -> id with two
     aggregations (partial aggregation first, so hot groups are combined map
-    side), and stops when no label changes. Labels are checkpointed every
-    round to keep the plan small. The number of rounds is bounded by the
-    longest chain of links; ``max_iterations`` guards against runaway input
-    and raises rather than returning unfinished labels.
+    side), then jumps each id to its label's label, and stops when no label
+    changes. Labels are checkpointed every round to keep the plan small. The
+    number of rounds grows with the logarithm of the longest chain of links;
+    ``max_iterations`` guards against runaway input and raises rather than
+    returning unfinished labels.
     """
     ids = clientes.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     members = None
@@ -39,10 +40,17 @@ def identity_clusters(clientes: DataFrame, id_col: str = "IDCLIENTE",
                        .groupBy("g").agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "g")
                     .groupBy("id").agg(F.min("glabel").alias("plabel")))
-        updated = (labels.join(proposed, "id", "left")
-                   .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                           (F.col("plabel") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
+        stepped = (labels.join(proposed, "id", "left")
+                   .select("id", "label",
+                           F.least("label", F.coalesce("plabel", "label")).alias("next")))
+        # pointer jumping: an id also takes the label of its new label, so
+        # a chain of length n settles in about log2(n) rounds, not n
+        parents = stepped.select(F.col("id").alias("next"), F.col("next").alias("jump"))
+        updated = (stepped.join(parents, "next", "left")
+                   .select("id", F.least("next", F.coalesce("jump", "next")).alias("new"),
+                           "label"))
+        updated = cut_lineage(updated.select(
+            "id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed")))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -98,6 +98,18 @@ def test_identity_clusters_match_union_find(spark):
     assert got[4] == (1, 4) and got[6] == (5, 2) and got[8] == (8, 1)
 
 
+def test_identity_clusters_settle_long_chains_quickly(spark):
+    # made-up identifiers: ids 1..64 form one chain, each linked to the next
+    # by a shared licence, listed in reverse so labels travel the whole way
+    n = 64
+    rows = [(i, f"cpf{i}", f"cnh{min(i, i + 1)}-{max(i, i + 1)}", None) for i in range(1, n)]
+    rows += [(i + 1, f"cpf{i + 1}", f"cnh{i}-{i + 1}", None) for i in range(1, n)]
+    df = spark.createDataFrame(rows[::-1], "IDCLIENTE bigint, CPF string, CNH string, TELEFONE string")
+    got = {r.IDCLIENTE: (r.cluster_id, r.cluster_size)
+           for r in identity_clusters(df, max_iterations=12).collect()}
+    assert got == {i: (1, n) for i in range(1, n + 1)}
+
+
 def test_identity_clusters_on_the_tables(spark):
     src = data_dir("sf0.001")
     raw = RawTables(spark, src).clientes()

@@ -57,3 +57,12 @@ def test_reports_aggregate_before_joining(spark):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join Inner")
     assert join_at >= 0 and "Aggregate" in optimized[join_at:]
+
+
+def test_daily_merge_narrows_history_by_key(spark):
+    from rentlake.sinks.files import _history_candidates
+
+    history = spark.range(1000).selectExpr("id AS k", "CAST(id % 7 AS STRING) AS v")
+    today = spark.createDataFrame([(3, "3"), (5, "x")], "k bigint, v string")
+    text = plan(_history_candidates(today, history, ["k"]))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
