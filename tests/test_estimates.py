@@ -10,6 +10,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from rentlake.operators.analytics import monthly_revenue_forecast
+from rentlake.operators import clusters
 from rentlake.operators.clusters import identity_clusters
 from rentlake.plans import analytics
 from rentlake.plans.current import current_rentals_of, current_vehicles_of
@@ -98,16 +99,20 @@ def test_identity_clusters_match_union_find(spark):
     assert got[4] == (1, 4) and got[6] == (5, 2) and got[8] == (8, 1)
 
 
-def test_identity_clusters_settle_long_chains_quickly(spark):
-    # made-up identifiers: ids 1..64 form one chain, each linked to the next
-    # by a shared licence, listed in reverse so labels travel the whole way
-    n = 64
-    rows = [(i, f"cpf{i}", f"cnh{min(i, i + 1)}-{max(i, i + 1)}", None) for i in range(1, n)]
-    rows += [(i + 1, f"cpf{i + 1}", f"cnh{i}-{i + 1}", None) for i in range(1, n)]
-    df = spark.createDataFrame(rows[::-1], "IDCLIENTE bigint, CPF string, CNH string, TELEFONE string")
-    got = {r.IDCLIENTE: (r.cluster_id, r.cluster_size)
-           for r in identity_clusters(df, max_iterations=12).collect()}
+def test_identity_clusters_settle_chains_in_any_order(spark, monkeypatch):
+    # made-up identifiers: 1,000 ids in one chain 1, 1000, 999 ... 2, each
+    # linked to the next by a shared licence; the smallest id starts next to
+    # the largest, so its label has the whole way to go
+    n = 1000
+    order = [1, *range(n, 1, -1)]
+    rows = [(i, f"cpf{i}", f"cnh{k}", None) for k, pair in enumerate(zip(order, order[1:])) for i in pair]
+    df = spark.createDataFrame(rows, "IDCLIENTE bigint, CPF string, CNH string, TELEFONE string")
+    rounds = []
+    monkeypatch.setattr(clusters, "_hang_small",
+                        lambda links, step=clusters._hang_small: rounds.append(1) or step(links))
+    got = {r.IDCLIENTE: (r.cluster_id, r.cluster_size) for r in identity_clusters(df).collect()}
     assert got == {i: (1, n) for i in range(1, n + 1)}
+    assert len(rounds) <= 20
 
 
 def test_identity_clusters_on_the_tables(spark):
