@@ -95,11 +95,9 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled SentencePiece segmentation of every document, and whether it
     decodes to the same text."""
-    model = sentencepiece_model()
-    cut = sampling.encode(documents(spark, folder).select("doc_id", "text"), model, F.col("doc_id"))
-    return sampling.decode(cut, model).select(
-        "doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    docs = documents(spark, folder).select("doc_id", "text")
+    return (sampling.encode(docs, sentencepiece_model(), F.col("doc_id"), lossless_out="lossless")
+            .select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless"))
 
 
 def pseudonymised(spark: SparkSession, folder: str) -> DataFrame:

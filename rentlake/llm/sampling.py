@@ -15,19 +15,23 @@ documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlake.llm.language_id import letter_table
 
-#: Texts are worked on in blocks of about so many code points, and their
-#: lattices are built for so many at a time.
-BLOCK_CHARS, LATTICE_CHARS = 16_000_000, 1_000_000
+#: Texts are worked on in blocks of about so many bytes, and their lattices are
+#: built for so many code points at a time.
+BLOCK_BYTES, STRETCH_CHARS = 8_000_000, 500_000
 #: Draws are compared on this grid, exactly.
 GRID = 1 << 20
 BASE, STEP = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
@@ -179,13 +183,30 @@ def lattice(characters: np.ndarray, lengths: np.ndarray, v: Vocabulary
     return last, back, piece, end - 1 + upto
 
 
+def _stretches(lengths: np.ndarray) -> list[slice]:
+    """Slices of the parts with about ``STRETCH_CHARS`` code points each."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths) // STRETCH_CHARS)) + 1).tolist(), len(lengths)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def hash_parts(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each part of a text."""
+    out = np.empty(len(starts), np.uint64)
+    with np.errstate(over="ignore"):
+        powers = np.cumprod(np.full(lengths.max(), BASE))
+        for some in _stretches(lengths):
+            first, sizes = starts[some], lengths[some]
+            inside = points[first[0]:first[-1] + sizes[-1]]
+            out[some] = np.add.reduceat((inside + STEP) * powers[_ranges(np.zeros_like(sizes), sizes)], first - first[0])
+    return out
+
+
 def _lattices(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, v: Vocabulary
               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """As ``lattice``, for parts of a longer text and built in stretches, which
     bounds the working memory."""
     built, places = [], 0
-    stretch = np.cumsum(lengths) // LATTICE_CHARS
-    for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(stretch)) + 1):
+    for some in _stretches(lengths):
         last, back, piece, upto = lattice(points[_ranges(starts[some], lengths[some])], lengths[some], v)
         built.append((last + places, (back + places).astype(np.int32), piece, upto + places))
         places += last[-1] + 1
@@ -194,17 +215,6 @@ def _lattices(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, v: Vo
 
 def sample_cuts(texts: list[str], seeds: np.ndarray, v: Vocabulary) -> list[np.ndarray]:
     """Draw one segmentation for each text: arrays of piece ids."""
-    out: list[np.ndarray] = []
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BLOCK_CHARS or i + 1 == len(texts):
-            out += _sample_block(texts[start:i + 1], seeds[start:i + 1], v)
-            start, size = i + 1, 0
-    return out
-
-
-def _sample_block(texts: list[str], seeds: np.ndarray, v: Vocabulary) -> list[np.ndarray]:
     # as SentencePiece does, a text starts with one more space
     points = np.frombuffer("".join([" " + t for t in texts if t]).encode("utf-32-le", "surrogatepass"), np.uint32)
     if not len(points):
@@ -216,14 +226,14 @@ def _sample_block(texts: list[str], seeds: np.ndarray, v: Vocabulary) -> list[np
     borders = np.append(np.searchsorted(starts, text_starts), len(starts))
     counts = np.diff(borders)
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(lengths.max(), BASE))
-        parts = np.add.reduceat((points + STEP) * powers[_ranges(np.zeros_like(starts), lengths)], starts)
         number = (np.arange(len(starts)) - np.repeat(borders[:-1], counts)).astype(np.uint64)
         random = np.repeat(seeds.astype(np.uint64), counts) + number * STEP
 
     # equal parts share a lattice, and stand together from here on
+    parts = hash_parts(points, starts, lengths)
     active = np.argsort(parts)
-    new = np.concatenate([[True], parts[active][1:] != parts[active][:-1]])
+    parts = parts[active]
+    new = np.concatenate([[True], parts[1:] != parts[:-1]])
     distinct = active[new]
     last, back, piece, upto = _lattices(points, starts[distinct], lengths[distinct], v)
     which = np.cumsum(new) - 1
@@ -262,23 +272,43 @@ def _spell_out(ids: np.ndarray, v: Vocabulary) -> np.ndarray:
 
 
 def encode(docs: DataFrame, model_path: str, key: Column, alpha: float = 0.5, text_col: str = "text",
-           out: str = "pieces") -> DataFrame:
+           out: str = "pieces", lossless_out: str | None = None) -> DataFrame:
     """Add a sampled segmentation of each whole text, as an array of piece ids.
 
     ``key`` seeds a row's draws: equal texts with equal keys have equal pieces,
     in any order and partitioning. The ids are those of the SentencePiece model
     at ``model_path``, which is read once, here. Null and empty texts have no
-    pieces. An existing column ``out`` is replaced.
+    pieces. With ``lossless_out``, each segmentation is decoded again, and that
+    column tells whether the text came back. Existing columns of the two output
+    names are replaced.
     """
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-
-    @F.pandas_udf("array<int>")
-    def cut(texts: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series(sample_cuts([t or "" for t in texts], seeds.to_numpy().view(np.uint64),
-                                     _vocabulary(model.value, alpha)), dtype=object)
-
-    return docs.withColumn(out, cut.asNondeterministic()(F.col(text_col), F.xxhash64(key)))
+    added = [T.StructField(out, T.ArrayType(T.IntegerType()))]
+    if lossless_out:
+        added.append(T.StructField(lossless_out, T.BooleanType()))
+    keyed = docs.drop(*[f.name for f in added]).withColumn("_seed", F.xxhash64(key))
+    schema = T.StructType([f for f in keyed.schema if f.name != "_seed"] + added)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v = _vocabulary(model.value, alpha)
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            borders = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1).tolist(), len(sizes)]
+            for start, end in zip(borders, borders[1:]):
+                if start == end:
+                    continue
+                rows = batch.slice(start, end - start)
+                texts = [t or "" for t in rows[text_col].to_pylist()]
+                cuts = sample_cuts(texts, rows["_seed"].to_numpy().view(np.uint64), v)
+                offsets = np.cumsum([0, *map(len, cuts)]).astype(np.int32)
+                new = [pa.ListArray.from_arrays(offsets, np.concatenate(cuts))]
+                if lossless_out:
+                    new.append(pa.array([join_pieces(c, v) == t.encode() for c, t in zip(cuts, texts)]))
+                kept = [c for c, name in zip(rows.columns, rows.schema.names) if name != "_seed"]
+                yield pa.RecordBatch.from_arrays(kept + new, names=schema.names)
+
+    return keyed.mapInArrow(cut, schema)
 
 
 def join_pieces(ids: np.ndarray, v: Vocabulary) -> bytes:
