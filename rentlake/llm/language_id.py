@@ -117,7 +117,8 @@ def train_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
             langs = frame["lang"].to_numpy()
             for lang in set(langs):
                 sums[lang] = sums.get(lang, 0) + vectors[langs == lang].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(sums), "sums": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "sums": [v.tolist() for v in sums.values()]})
 
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     rows = (labelled.mapInPandas(bundle, "lang string, sums array<double>")
