@@ -14,14 +14,30 @@ def message_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def object_keys(text: Column) -> Column:
+    """The top-level keys and values of a text that is exactly one JSON object,
+    apart from white space around it; else NULL.
+
+    Spark's parser stops at the end of the first value and takes single
+    quotes. As the only element of an array, the text can hold no second value
+    and nothing after the object; as a member of an object, it cannot close the
+    array itself.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v map<string,string>", strict)["v"]
+    return F.when((F.size(listed) == 1) & member.isNotNull(), listed[0])
+
+
 def decode_message(value: Column | str) -> Column:
     """Message bytes to a struct of the four contract fields.
 
     Keys match case-sensitively; missing keys and JSON nulls give NULL; extra
-    keys are ignored. Empty, truncated, non-object or non-UTF-8 values give a
-    struct of four NULLs.
+    keys are ignored. Values that are not UTF-8 text of exactly one JSON object
+    give a struct of four NULLs.
     """
-    parsed = F.from_json(message_text(value), MESSAGE_SCHEMA)
+    text = message_text(value)
+    parsed = F.from_json(F.when(object_keys(text).isNotNull(), text), MESSAGE_SCHEMA)
     return F.struct(*[parsed[f].alias(f) for f in MESSAGE_FIELDS])
 
 

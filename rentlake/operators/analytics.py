@@ -61,7 +61,9 @@ def revenue_by_branch_at_rental(rentals: DataFrame, branch_periods: DataFrame) -
     per_day = (_dated(rentals).groupBy("IDDESPACHANTE", "DATALOCACAO", "ANO", "MES")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("TOTAL").alias("rev")))
     first = F.min("valid_from").over(Window.partitionBy("IDDESPACHANTE"))
-    periods = (branch_periods.withColumn("_first", first)
+    # an agent at two branches on one day has an empty period there
+    lasting = branch_periods.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    periods = (lasting.withColumn("_first", first)
                .select(F.col("IDDESPACHANTE").alias("_agent"), "FILIAL",
                        F.when(F.col("valid_from") == F.col("_first"), F.lit(None).cast("date"))
                        .otherwise(F.col("valid_from")).alias("_from"),
@@ -120,21 +122,23 @@ def fleet_utilization_month(rentals: DataFrame, period_end: str = BUSINESS_END_D
 
     A rental covers its start day through the day before its return; an open
     rental runs through ``period_end``; a return on or before the start day
-    covers the start day only. Identical intervals are collapsed first, then
-    each interval is expanded to its days and (vehicle, day) pairs are
-    deduplicated. Every step is a partial aggregation, so no vehicle's
-    rentals are gathered into one task, and the deduplicated pairs are
-    bounded by vehicles x days.
+    covers the start day only. Each rental gives one row per month, with a bit
+    for each day it covers. A vehicle's days in a month are the bits set in any
+    of them, which Spark combines before it shuffles.
     """
     start = F.col("DATALOCACAO")
     last_day = F.coalesce(F.date_sub(F.col("DATAENTREGA"), 1), F.lit(period_end).cast("date"))
     end = F.greatest(start, last_day)
-    intervals = (rentals.where(start.isNotNull())
-                 .select("IDVEICULO", start.alias("s"), end.alias("e")).distinct())
-    days = (intervals.select("IDVEICULO", F.explode(F.sequence("s", "e")).alias("day"))
-            .distinct())
-    per_month = (days.groupBy("IDVEICULO", F.year("day").alias("ANO"), F.month("day").alias("MES"))
-                 .agg(F.count(F.lit(1)).cast("int").alias("rented_days")))
+    months = F.sequence(F.trunc(start, "month"), end, F.expr("INTERVAL 1 MONTH"))
+    parts = (rentals.where(start.isNotNull())
+             .select("IDVEICULO", start.alias("s"), end.alias("e"), F.explode(months).alias("month")))
+    first = F.greatest("s", "month")
+    days = F.datediff(F.least(F.col("e"), F.last_day("month")), first) + 1
+    # as many ones as days, moved to the first day's place
+    bits = F.expr("shiftleft(shiftleft(1L, days) - 1, first_day)")
+    per_month = (parts.withColumns({"days": days, "first_day": F.dayofmonth(first) - 1})
+                 .groupBy("IDVEICULO", F.year("month").alias("ANO"), F.month("month").alias("MES"))
+                 .agg(F.bit_count(F.bit_or(bits)).cast("int").alias("rented_days")))
     return per_month.withColumn(
         "utilization", F.col("rented_days") / days_in_month(F.col("ANO"), F.col("MES")))
 

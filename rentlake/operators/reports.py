@@ -41,14 +41,17 @@ def rentals_by_agent(locacao: DataFrame, veiculos: DataFrame,
                      despachantes: DataFrame) -> DataFrame:
     """``locacaoDespachantes``: priced rentals (non-NULL TOTAL) per agent, model
     and month, each rental credited to its own agent. A group whose totals are
-    all NULL reports 0."""
-    per_key = (_year_month(locacao).groupBy("IDVEICULO", "IDDESPACHANTE", "ANO", "MES")
-               .agg(F.count("TOTAL").alias("n")))
-    joined = (per_key
-              .join(veiculos.select("IDVEICULO", "MODELO"), "IDVEICULO")
-              .join(despachantes.select("IDDESPACHANTE"), "IDDESPACHANTE"))
-    return (joined.groupBy(F.col("IDDESPACHANTE").alias("ID"), "MODELO", "ANO", "MES")
-            .agg(F.sum("n").alias("TOTAL"))
+    all NULL reports 0.
+
+    An agent can hold a large share of all rentals. So they are summed per
+    agent, model and month first; only these few rows meet the agents, and
+    count once for each of the agent's stored rows."""
+    counts = (_year_month(locacao).join(veiculos.select("IDVEICULO", "MODELO"), "IDVEICULO")
+              .groupBy("IDDESPACHANTE", "MODELO", "ANO", "MES").agg(F.count("TOTAL").alias("n")))
+    agents = despachantes.groupBy("IDDESPACHANTE").agg(F.count(F.lit(1)).alias("copies"))
+    return (counts.join(agents, "IDDESPACHANTE")
+            .select(F.col("IDDESPACHANTE").alias("ID"), "MODELO", "ANO", "MES",
+                    (F.col("n") * F.col("copies")).alias("TOTAL"))
             .orderBy(F.desc("TOTAL"), "ID", "MODELO", "ANO", "MES"))
 
 

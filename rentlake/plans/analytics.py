@@ -139,7 +139,7 @@ REVENUE_BY_BRANCH_AT_RENTAL_SQL = f"""
 WITH p AS ({AGENT_BRANCH_HISTORY_SQL}),
 q AS (SELECT IDDESPACHANTE, FILIAL, valid_to,
              CASE WHEN valid_from = min(valid_from) OVER (PARTITION BY IDDESPACHANTE) THEN NULL
-                  ELSE valid_from END AS f FROM p)
+                  ELSE valid_from END AS f FROM p WHERE valid_to IS NULL OR valid_to > valid_from)
 SELECT q.FILIAL, r.ANO, r.MES, count(*) AS rentals, CAST(sum(r.TOTAL) AS DECIMAL(20,2)) AS revenue
 FROM {_DATED} r JOIN q ON r.IDDESPACHANTE = q.IDDESPACHANTE
  AND (q.f IS NULL OR r.DATALOCACAO >= q.f) AND (q.valid_to IS NULL OR r.DATALOCACAO < q.valid_to)

@@ -133,30 +133,41 @@ def agent_branch_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def contract_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change of a contract document's text after its first export:
     one row per document id and day on which its text differs from the text
-    exported before (compared by MD5 digest), with the contract number."""
-    raw = RawTables(spark, source_dir).contratos().withColumn("oid", F.col("_id")["$oid"])
-    periods = validity_periods(raw, "oid", F.md5("contrato"), ingest_day(INGEST_DATE),
-                               "text_digest")
-    first = F.min("valid_from").over(Window.partitionBy("oid"))
-    amended = (periods.withColumn("first_export", first)
-               .where(F.col("valid_from") > F.col("first_export")))
-    numbers = raw.select("oid", F.col("idcontrato").alias("IDCONTRATO")).distinct()
-    return (amended.join(numbers, "oid")
-            .select("oid", "IDCONTRATO", F.col("valid_from").alias("amended_on"),
-                    "text_digest"))
+    exported before (compared by MD5 digest), with the contract number.
+
+    A day's exports have no order. If a document has several texts on one day,
+    the one that appeared last counts, and of those that are new that day the
+    one with the smallest digest. Several contract numbers with one text: the
+    smallest."""
+    raw = RawTables(spark, source_dir).contratos()
+    texts = (raw.groupBy(F.col("_id")["$oid"].alias("oid"), ingest_day(INGEST_DATE).alias("day"),
+                         F.md5("contrato").alias("text_digest"))
+             .agg(F.min("idcontrato").alias("IDCONTRATO")))
+    appeared = F.min("day").over(Window.partitionBy("oid", "text_digest"))
+    last = Window.partitionBy("oid", "day").orderBy(F.desc("appeared"), F.asc_nulls_first("text_digest"))
+    daily = (texts.withColumn("appeared", appeared)
+             .withColumn("place", F.row_number().over(last)).where("place = 1"))
+    before = Window.partitionBy("oid").orderBy("day")
+    return (daily.withColumns({"exported": F.row_number().over(before),
+                               "previous": F.lag("text_digest").over(before)})
+            .where((F.col("exported") > 1) & ~F.col("text_digest").eqNullSafe(F.col("previous")))
+            .select("oid", "IDCONTRATO", F.col("day").alias("amended_on"), "text_digest"))
 
 
 CUSTOMER_STATUS_HISTORY_SQL = _periods_sql("clientes", "IDCLIENTE", "upper(STATUS)", "STATUS", True)
 AGENT_BRANCH_HISTORY_SQL = _periods_sql("despachantes", "IDDESPACHANTE", "trim(upper(FILIAL))",
                                         "FILIAL", True)
 CONTRACT_AMENDMENTS_SQL = f"""
-WITH p AS ({_periods_sql("(SELECT *, _id['$oid'] AS oid FROM contratos) c", "oid", "md5(contrato)",
-                         "text_digest", False)}),
-a AS (SELECT *, min(valid_from) OVER (PARTITION BY oid) AS first_export FROM p)
-SELECT a.oid, n.IDCONTRATO, a.valid_from AS amended_on, a.text_digest
-FROM a JOIN (SELECT DISTINCT _id['$oid'] AS oid, idcontrato AS IDCONTRATO FROM contratos) n
-  ON a.oid = n.oid
-WHERE a.valid_from > a.first_export"""
+WITH texts AS (
+  SELECT _id['$oid'] AS oid, {sql.ingest_day()} AS day, md5(contrato) AS text_digest, min(idcontrato) AS IDCONTRATO
+  FROM contratos GROUP BY ALL),
+appeared AS (SELECT *, min(day) OVER (PARTITION BY oid, text_digest) AS appeared FROM texts),
+daily AS (
+  SELECT * FROM appeared
+  QUALIFY row_number() OVER (PARTITION BY oid, day ORDER BY appeared DESC, text_digest ASC NULLS FIRST) = 1)
+SELECT oid, IDCONTRATO, day AS amended_on, text_digest FROM daily
+QUALIFY row_number() OVER w > 1 AND text_digest IS DISTINCT FROM lag(text_digest) OVER w
+WINDOW w AS (PARTITION BY oid ORDER BY day)"""
 VEHICLE_RATE_HISTORY_SQL = _periods_sql("veiculos", "IDVEICULO", sql.money("DIARIA"), "DIARIA",
                                         False)
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.plans.lake import validate_day
+from rentlake.plans import layers
+from rentlake.plans.lake import TABLES, Lake, ingest_days, run_bronze, validate_day
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.documents import read_documents
-from rentlake.sources.tables import RawTables
+from rentlake.sources.tables import LandedTables, RawTables
 from rentlake.specs import INGEST_DATE, INITIAL_LOAD_DAY, RELATIONAL
 
 DOCUMENT_FIELDS = ("idcliente", "idcontrato", "datacadastro", "contrato", "observacao")
@@ -21,14 +22,15 @@ def as_documents(contratos: DataFrame) -> DataFrame:
 
 
 def land_documents(documents: DataFrame, raw_dir: str, day: str) -> str:
-    """Append documents as uncompressed JSON Lines under ``<raw_dir>/<day>``.
+    """Append documents as uncompressed JSON Lines under
+    ``<raw_dir>/ingest_date=<day>``, where ``LandedTables`` finds them.
 
     Every file gets a new unique name and no success marker is written, so
     files already in the directory are never altered or replaced. Returns the
     day's directory.
     """
     validate_day(day)
-    target = f"{raw_dir.rstrip('/')}/{day}"
+    target = f"{raw_dir.rstrip('/')}/{INGEST_DATE}={day}"
     (documents.write.mode("append").option("compression", "none")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").json(target))
     return target
@@ -91,13 +93,13 @@ CONTRACT_DOCUMENTS_JSON_READ_SQL = " UNION ALL ".join(
 
 
 def extract_tables(sources: dict[str, DataFrame], raw_root: str, day: str) -> dict[str, str]:
-    """Copy operational tables into ``<raw_root>/<table>/<day>/`` as Parquet,
-    replacing only that day's directory. ``sources`` may come from
+    """Copy operational tables into ``<raw_root>/<table>/ingest_date=<day>`` as
+    Parquet, replacing only that day's directory. ``sources`` may come from
     ``rentlake.sources.extract_table`` (JDBC) or any other reader."""
     validate_day(day)
     out = {}
     for name, df in sources.items():
-        target = f"{raw_root.rstrip('/')}/{name}/{day}"
+        target = f"{raw_root.rstrip('/')}/{name}/{INGEST_DATE}={day}"
         df.drop(INGEST_DATE).write.mode("overwrite").parquet(target)
         out[name] = target
     return out
@@ -122,3 +124,40 @@ def extract_relational_tables(spark: SparkSession, source_dir: str,
 EXTRACT_RELATIONAL_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t.name}' AS \"table\", '{INITIAL_LOAD_DAY}' AS ingest_date, count(*) AS rows "
     f"FROM {t.name} WHERE ingest_date = '{INITIAL_LOAD_DAY}'" for t in RELATIONAL)
+
+
+def land_all_days(raw: RawTables, root: str) -> LandedTables:
+    """Land every day of the five source tables, each in its own folder."""
+    for name in TABLES:
+        writer = (raw.table(name).hint("rebalance", INGEST_DATE).write.mode("overwrite")
+                  .partitionBy(INGEST_DATE))
+        if name == "contratos":
+            writer.option("compression", "none").json(f"{root}/{name}")
+        else:
+            writer.parquet(f"{root}/{name}")
+    return LandedTables(raw.spark, root)
+
+
+def landing_to_bronze_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every day's rows and documents, build bronze from the landed files
+    alone, and report each bronze table's days, rows and distinct rows."""
+    root = scratch_dir(spark, "landing")
+    landed = land_all_days(RawTables(spark, source_dir), f"{root}/raw")
+    lake = Lake(f"{root}/lake")
+    run_bronze(spark, landed, lake, ingest_days(landed), count=False)
+    out = None
+    for name in TABLES:
+        bronze = lake.bronze(spark, name)
+        repeats = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_n"))
+        row = repeats.agg(F.count_distinct(INGEST_DATE).alias("days"), F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                          F.count(F.lit(1)).alias("distinct_rows")).select(F.lit(name).alias("table"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+LANDING_TO_BRONZE_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(DISTINCT ingest_date) AS days, CAST(sum(n) AS BIGINT) AS rows, "
+    f"count(*) AS distinct_rows FROM (SELECT *, count(*) AS n FROM ({bronze}) b GROUP BY ALL) g"
+    for name, bronze in (("clientes", layers.BRONZE_CUSTOMERS_SQL), ("despachantes", layers.BRONZE_AGENTS_SQL),
+                         ("veiculos", layers.BRONZE_VEHICLES_SQL), ("locacao", layers.BRONZE_RENTALS_SQL),
+                         ("contratos", layers.BRONZE_CONTRACTS_SQL)))

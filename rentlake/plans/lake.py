@@ -16,7 +16,7 @@ from rentlake.operators import reports
 from rentlake.operators.cleaning import SILVER_RULES
 from rentlake.operators.history import deduplicate, drop_ingest_date
 from rentlake.operators.masking import BRONZE_RULES
-from rentlake.sinks.files import append_new_rows, read_history, write_snapshot, write_table
+from rentlake.sinks.files import append_new_rows, empty_partitions, read_history, write_snapshot, write_table
 from rentlake.sinks.scratch import list_names, path_exists
 from rentlake.sources.tables import RawTables
 from rentlake.specs import BATCH_TABLES, GOLD_TABLES, INGEST_DATE, RISK_TERM, SPECS
@@ -107,7 +107,9 @@ def run_bronze(spark: SparkSession, raw: RawTables, lake: Lake, days: list[str],
 
     def one(t: str) -> tuple[str, int]:
         rows = raw.table(t).where(F.col(INGEST_DATE).isin(days))
-        write_snapshot(BRONZE_RULES[t](rows), lake.path("bronze", t))
+        masked = BRONZE_RULES[t](rows)
+        empty_partitions(masked, lake.path("bronze", t), days)
+        write_snapshot(masked, lake.path("bronze", t))
         stored = (lake.bronze(spark, t).where(F.col(INGEST_DATE).isin(days)).count()
                   if count else -1)
         return (t, stored)

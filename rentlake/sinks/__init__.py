@@ -1,9 +1,8 @@
 """Writers for the lake layers and the shared scratch area."""
 
 from rentlake.sinks.files import (
-    append_json, append_new_rows, append_table, compact, read_history, write_snapshot,
-    write_table)
+    append_new_rows, compact, parquet_format, read_history, write_snapshot, write_table)
 from rentlake.sinks.scratch import cut_lineage, path_exists, scratch_dir
 
-__all__ = ["append_json", "append_new_rows", "append_table", "compact", "cut_lineage",
-           "path_exists", "read_history", "scratch_dir", "write_snapshot", "write_table"]
+__all__ = ["append_new_rows", "compact", "cut_lineage", "parquet_format", "path_exists", "read_history",
+           "scratch_dir", "write_snapshot", "write_table"]

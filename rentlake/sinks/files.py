@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.operators.history import align, check_schema, new_rows
-from rentlake.sinks.scratch import path_exists
+from rentlake.sinks.scratch import list_names, path_exists
 from rentlake.specs import INGEST_DATE
 
 
@@ -28,11 +29,19 @@ def compact(df: DataFrame, files: int | None = None, *by: str) -> DataFrame:
     return df.coalesce(files)
 
 
-def _writer(df: DataFrame, legacy_parquet: bool):
-    w = df.write
-    if legacy_parquet:
-        df.sparkSession.conf.set("spark.sql.parquet.writeLegacyFormat", "true")
-    return w
+LEGACY_CONF = "spark.sql.parquet.writeLegacyFormat"
+
+
+@contextmanager
+def parquet_format(spark: SparkSession, legacy: bool) -> Iterator[None]:
+    """Within this block the session writes Parquet in the legacy layout, which
+    old readers need, or in the standard one. The setting before is restored."""
+    before = spark.conf.get(LEGACY_CONF)
+    spark.conf.set(LEGACY_CONF, str(legacy).lower())
+    try:
+        yield
+    finally:
+        spark.conf.set(LEGACY_CONF, before)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_col: str = INGEST_DATE,
@@ -42,32 +51,39 @@ def write_snapshot(df: DataFrame, path: str, partition_col: str = INGEST_DATE,
     Dynamic partition overwrite touches only the partitions being written, so
     rerunning a day replaces it instead of doubling it.
     """
-    (_writer(compact(df, files, partition_col), legacy_parquet)
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    writer = (compact(df, files, partition_col).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col))
+    if legacy_parquet:
+        with parquet_format(df.sparkSession, legacy=True):
+            writer.parquet(path)
+    else:
+        writer.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, files: int | None = None,
-                legacy_parquet: bool = False) -> None:
-    """Replace a whole table. ``df`` must not read from ``path`` itself."""
-    _writer(compact(df, files), legacy_parquet).mode("overwrite").parquet(path)
+def empty_partitions(df: DataFrame, path: str, values: Sequence[str],
+                     partition_col: str = INGEST_DATE) -> None:
+    """Replace stored partitions that have no rows any more by empty ones.
 
-
-def append_table(df: DataFrame, path: str, partition_col: str | None = None,
-                 files: int | None = None) -> None:
-    w = compact(df, files, *([partition_col] if partition_col else [])).write.mode("append")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.parquet(path)
+    Overwriting by partition leaves those alone that get no row. ``df`` is the
+    table's new content for ``values``.
+    """
+    stored = set(list_names(df.sparkSession, path))
+    stale = {v for v in values if f"{partition_col}={v}" in stored}
+    if stale:
+        stale -= {r[0] for r in df.select(partition_col).distinct().collect()}
+    for v in sorted(stale):
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={v}")
 
 
-def append_json(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Append uncompressed JSON Lines files; the committer gives each file a
-    unique name, so existing files are never replaced."""
-    w = df.write.mode("append").option("compression", "none")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.json(path)
+def write_table(df: DataFrame, path: str, files: int | None = None,
+                legacy_parquet: bool = False) -> None:
+    """Replace a whole table. ``df`` must not read from ``path`` itself."""
+    writer = compact(df, files).write.mode("overwrite")
+    if legacy_parquet:
+        with parquet_format(df.sparkSession, legacy=True):
+            writer.parquet(path)
+    else:
+        writer.parquet(path)
 
 
 def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -102,9 +118,9 @@ def _history_candidates(today: DataFrame, history: DataFrame, keys: Sequence[str
 
 
 def append_new_rows(today: DataFrame, path: str, files: int | None = None,
-                    keys: Sequence[str] | None = None) -> int:
+                    keys: Sequence[str] | None = None) -> None:
     """Append to the history at ``path`` the distinct rows of ``today`` that it
-    does not hold yet; returns how many were added.
+    does not hold yet.
 
     Nothing stored is rewritten or deleted, so a failed run leaves the
     history as it was, a rerun adds nothing, and the stored set is the same
@@ -123,11 +139,4 @@ def append_new_rows(today: DataFrame, path: str, files: int | None = None,
     else:
         candidates = _history_candidates(today, history, keys) if keys else history
         fresh = new_rows(today, candidates)
-    fresh = fresh.persist()
-    try:
-        added = fresh.count()
-        if added or not exists:
-            compact(fresh, files).write.mode("append").parquet(path)
-    finally:
-        fresh.unpersist()
-    return added
+    compact(fresh, files).write.mode("append").parquet(path)

@@ -1,10 +1,10 @@
 """Readers for the raw area: relational extracts, contract documents,
 contract messages and operational databases."""
 
-from rentlake.sources.tables import RawTables, conform, from_records, read_snapshot, read_table
-from rentlake.sources.documents import extract_documents, read_documents
+from rentlake.sources.tables import LandedTables, RawTables, conform, read_table
+from rentlake.sources.documents import read_documents
 from rentlake.sources.messages import read_messages
 from rentlake.sources.jdbc import extract_table
 
-__all__ = ["RawTables", "conform", "extract_documents", "extract_table", "from_records",
-           "read_documents", "read_messages", "read_snapshot", "read_table"]
+__all__ = ["LandedTables", "RawTables", "conform", "extract_table", "read_documents", "read_messages",
+           "read_table"]

@@ -22,14 +22,3 @@ def read_documents(spark: SparkSession, path: str, multi_line: bool = False,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def extract_documents(spark: SparkSession, format: str, options: dict[str, str] | None = None,
-                      schema: T.StructType | None = DOCUMENT_SCHEMA) -> DataFrame:
-    """Read a whole document collection from a Spark data source (for example
-    ``format="mongodb"`` with its connection options where that connector is
-    installed), with no query, projection or limit, in the document shape."""
-    reader = spark.read.format(format).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load()

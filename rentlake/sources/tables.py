@@ -26,30 +26,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def from_records(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
-    """A small in-memory table (for example one message to publish)."""
-    return spark.createDataFrame(rows, schema)
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Whole-table Parquet scan, conformed to ``schema`` when one is given."""
     df = spark.read.parquet(path)
     return conform(df, schema) if schema is not None else df
 
 
-def read_snapshot(spark: SparkSession, path: str, day: str,
-                  schema: T.StructType | None = None) -> DataFrame:
-    """One day's rows of a table keyed by ``ingest_date``.
-
-    The equality filter on ``ingest_date`` is pushed into the scan: for a
-    directory partitioned by ``ingest_date`` it prunes to that one partition;
-    for a flat file it becomes a Parquet row-group filter. A day with no rows
-    gives an empty result, not an error.
-    """
-    df = read_table(spark, path, schema)
-    return df.where(F.col(INGEST_DATE) == F.lit(day))
-
-
 class RawTables:
     """The raw extracts of the rental business, one Parquet table each.
 
@@ -92,3 +74,18 @@ class RawTables:
 
     def contratos_stream(self) -> DataFrame:
         return self.table("contratos_stream")
+
+
+class LandedTables(RawTables):
+    """The raw area as the landing jobs leave it: ``<root>/<table>``, with one
+    ``ingest_date=<day>`` folder for each day. Contract documents are JSON
+    Lines, the relational tables Parquet."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "{root}/{name}")
+
+    def table(self, name: str) -> DataFrame:
+        schema = SPECS[name].schema
+        reader = self.spark.read.schema(schema)
+        landed = reader.json(self.path(name)) if name == "contratos" else reader.parquet(self.path(name))
+        return conform(landed, schema)

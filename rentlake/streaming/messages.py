@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import utc_day
-from rentlake.functions.messages import encode_message, message_text
+from rentlake.functions.messages import encode_message, message_text, object_keys
 from rentlake.specs import MESSAGE_FIELDS
 from rentlake.streaming.decode import decoded_columns
 
@@ -46,23 +46,16 @@ def late_messages(messages: DataFrame, threshold_days: int = 1) -> DataFrame:
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that are not a complete contract, with their original bytes.
 
-    ``not_json``: empty, not valid UTF-8, or not one JSON object. The text is
-    parsed as a map of all top-level keys, which fails on truncation and on
-    non-objects; text after the closing brace, other than whitespace, also
-    fails.
+    ``not_json``: empty, not valid UTF-8, or not exactly one JSON object.
     ``missing_field``: an object lacking one of the four keys (a key present
     with JSON null is present).
     """
-    text = message_text("value")
-    keys = F.from_json(text, "map<string,string>")
-    # the object must end the text, apart from JSON whitespace
-    complete = text.rlike(r"\}[ \t\n\r]*\z")
-    not_json = (text.isNull() | (F.length(text) == 0) | keys.isNull() | ~complete)
+    keys = object_keys(message_text("value"))
     missing = None
     for f in MESSAGE_FIELDS:
         lacks = ~F.map_contains_key(keys, f)
         missing = lacks if missing is None else (missing | lacks)
-    reason = F.when(not_json, "not_json").when(missing, "missing_field")
+    reason = F.when(keys.isNull(), "not_json").when(missing, "missing_field")
     return (messages.select("partition", "offset", reason.alias("reason"), "value")
             .where(F.col("reason").isNotNull()))
 

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.operators.history import SchemaDriftError
-from rentlake.plans import catalog, current
+from rentlake.plans import catalog, current, ingest, runs
 from rentlake.plans.gold import build_silver
 from rentlake.plans.lake import (TABLES, Lake, backfill, ingest_days, run_bronze, run_day,
                                  run_gold, run_silver)
 from rentlake.plans.runs import lake_tables
-from rentlake.sinks.files import append_new_rows
+from rentlake.sinks.files import LEGACY_CONF, append_new_rows, parquet_format
 from rentlake.sinks.scratch import scratch_dir
-from rentlake.sources.tables import RawTables
+from rentlake.sources.tables import LandedTables, RawTables
 from tests.conftest import data_dir
 
 
@@ -48,6 +48,40 @@ def test_bronze_rerun_replaces_only_the_day(spark, raw, days):
     assert dict(counts) == expected
 
 
+def test_landed_days_become_bronze_and_an_emptied_day_goes(spark, raw, days):
+    root, day, other = scratch_dir(spark, "t-land"), days[0], days[1]
+    for d in (day, other):
+        ingest.extract_tables({t: raw.snapshot(t, d) for t in TABLES if t != "contratos"}, root, d)
+        ingest.land_documents(ingest.as_documents(raw.snapshot("contratos", d)), f"{root}/contratos", d)
+    landed, direct = Lake(scratch_dir(spark, "t-landed")), Lake(scratch_dir(spark, "t-direct"))
+    run_bronze(spark, LandedTables(spark, root), landed, [day, other])
+    run_bronze(spark, raw, direct, [day, other])
+    first = snapshot(spark, direct, "bronze")
+    assert snapshot(spark, landed, "bronze") == first
+    # the day's rentals are landed again, without a row
+    ingest.extract_tables({"locacao": raw.snapshot("locacao", day).limit(0)}, root, day)
+    counts = dict(run_bronze(spark, LandedTables(spark, root), landed, [day]))
+    assert counts["locacao"] == 0
+    left = snapshot(spark, landed, "bronze")
+    assert left["locacao"] == [r for r in first["locacao"] if r[-1] == other]
+    assert left["clientes"] == first["clientes"]
+
+
+def test_legacy_format_ends_with_its_block(spark):
+    before = spark.conf.get(LEGACY_CONF)
+    with pytest.raises(ZeroDivisionError), parquet_format(spark, legacy=True):
+        assert spark.conf.get(LEGACY_CONF) == "true"
+        1 / 0
+    assert spark.conf.get(LEGACY_CONF) == before
+
+
+def test_ad_hoc_sql_keeps_other_braces(spark, monkeypatch):
+    monkeypatch.setattr(runs, "build_lake", lambda *a: Lake("/nowhere-1"))
+    monkeypatch.setattr(catalog, "register_tables", lambda *a, **k: [])
+    out = runs.ad_hoc_sql(spark, "", "SELECT '{db}' AS db, 'ab12' RLIKE '[0-9]{2}' AS found", "lake")
+    assert tuple(out.first()) == ("lake", True)
+
+
 def test_silver_is_independent_of_day_order_and_reruns(spark, raw, days):
     chosen = days[:4]
     forward = Lake(scratch_dir(spark, "t-fwd"))
@@ -84,8 +118,9 @@ def test_malformed_day_is_refused_before_writing(spark, raw):
 def test_missing_history_starts_empty_and_drift_raises(spark):
     root = scratch_dir(spark, "t-hist")
     today = spark.createDataFrame([(1, "a")], "k bigint, v string")
-    assert append_new_rows(today, f"{root}/h") == 1
-    assert append_new_rows(today.select("v", "k"), f"{root}/h") == 0
+    append_new_rows(today, f"{root}/h")
+    append_new_rows(today.select("v", "k"), f"{root}/h")
+    assert spark.read.parquet(f"{root}/h").count() == 1
     drifted = spark.createDataFrame([(1, 2)], "k bigint, v int")
     with pytest.raises(SchemaDriftError):
         append_new_rows(drifted, f"{root}/h")

@@ -8,6 +8,8 @@ import hashlib
 from decimal import Decimal
 
 
+from pyspark.sql import functions as F
+
 from rentlake.functions import (carries_taxpayer_number, epoch_ms_to_date, parse_day_first,
                                 pseudonymize, to_money)
 from rentlake.operators import cleaning, masking, reports
@@ -155,3 +157,46 @@ def test_history_merge_is_idempotent_order_free_and_by_name(spark):
     assert sorted(merge_history(a, reordered).collect()) == ab
     assert new_rows(a, merge_history(a, b)).count() == 0
     assert deduplicate(a.unionByName(a)).count() == 2
+
+
+def test_messages_must_be_exactly_one_json_object(spark):
+    from rentlake.streaming.decode import decode_contracts
+    from rentlake.streaming.messages import quarantine
+
+    # made-up messages; the fields are complete, so only the form decides
+    good = '{"idcliente": "1", "idcontrato": "2", "datacadastro": "01/02/2022", "contrato": "x } ] {"}'
+    bad = [good + good, good + " junk}", good + " tail", good.replace('"', "'"), good + "]," + good, good + "}," + good,
+           f"[{good}]", good + "," + good, good[:-1], "null", "3", "", " "]
+    texts = [good, f" \n{good}\t", *bad]
+    df = spark.createDataFrame([(0, i, t.encode()) for i, t in enumerate(texts)], "partition int, offset bigint, value binary")
+    decoded = {r.offset for r in decode_contracts(df).collect() if r.IDCONTRATO == "2"}
+    refused = {r.offset for r in quarantine(df).collect() if r.reason == "not_json"}
+    assert decoded == {0, 1} and refused == set(range(2, len(texts)))
+
+
+def test_two_branches_on_an_agents_first_day_count_each_rental_once(spark):
+    import datetime as dt
+
+    from rentlake.operators.analytics import revenue_by_branch_at_rental
+
+    day = dt.date
+    periods = [(1, "A", day(2022, 1, 3), day(2022, 1, 3)), (1, "B", day(2022, 1, 3), day(2022, 2, 1)), (1, "C", day(2022, 2, 1), None)]
+    rentals = [(1, day(2021, 12, 1), 10), (1, day(2022, 1, 3), 20), (1, day(2022, 2, 1), 40)]
+    out = revenue_by_branch_at_rental(
+        spark.createDataFrame(rentals, "IDDESPACHANTE bigint, DATALOCACAO date, TOTAL int").withColumn("TOTAL", F.col("TOTAL").cast("decimal(10,2)")),
+        spark.createDataFrame(periods, "IDDESPACHANTE bigint, FILIAL string, valid_from date, valid_to date"))
+    assert sorted((r.FILIAL, r.ANO, r.MES, r.rentals) for r in out.collect()) == [("B", 2021, 12, 1), ("B", 2022, 1, 1), ("C", 2022, 2, 1)]
+
+
+def test_contract_amendments_once_per_document_and_day(spark, tmp_path):
+    from rentlake.plans.current import contract_amendments
+    from rentlake.specs import SPECS
+
+    def export(day, text, number="7"):
+        return {"_id": {"$oid": "d1"}, "idcontrato": number, "contrato": text, "ingest_date": day}
+    rows = [export("20220103", "old"), export("20220104", "old"), export("20220104", "new"), export("20220104", "new", "8"),
+            export("20220105", "new"), export("20220106", "old")]
+    schema = SPECS["contratos"].schema
+    spark.createDataFrame([{f: r.get(f) for f in schema.fieldNames()} for r in rows], schema).write.parquet(f"{tmp_path}/contratos.parquet")
+    out = contract_amendments(spark, str(tmp_path)).collect()
+    assert sorted((str(r.amended_on), r.IDCONTRATO) for r in out) == [("2022-01-04", "7"), ("2022-01-06", "7")]

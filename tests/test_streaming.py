@@ -129,9 +129,9 @@ def test_fan_out_survives_stop_and_partial_batch(spark, topic):
                     for i in range(len(rows))}
     assert {r.ingest_date for r in bronze} == message_days
     raw = ingest.read_stream_layer(spark, lake_root, "raw")
-    # five of the ten messages decode to four NULLs (upper-case keys, truncated, empty,
-    # not UTF-8, not an object); raw keeps their text
-    assert raw.where(F.col("original_message").isNotNull()).count() == 3 * 5
+    # six of the twelve messages decode to four NULLs (upper-case keys, truncated, empty,
+    # not UTF-8, not an object, text after the object); raw keeps their text
+    assert raw.where(F.col("original_message").isNotNull()).count() == 3 * 6
 
 
 def test_compacted_changelog_reads_the_same(spark):
