@@ -166,8 +166,8 @@ daily AS (
   SELECT * FROM appeared
   QUALIFY row_number() OVER (PARTITION BY oid, day ORDER BY appeared DESC, text_digest ASC NULLS FIRST) = 1)
 SELECT oid, IDCONTRATO, day AS amended_on, text_digest FROM daily
-QUALIFY row_number() OVER w > 1 AND text_digest IS DISTINCT FROM lag(text_digest) OVER w
-WINDOW w AS (PARTITION BY oid ORDER BY day)"""
+WINDOW w AS (PARTITION BY oid ORDER BY day)
+QUALIFY row_number() OVER w > 1 AND text_digest IS DISTINCT FROM lag(text_digest) OVER w"""
 VEHICLE_RATE_HISTORY_SQL = _periods_sql("veiculos", "IDVEICULO", sql.money("DIARIA"), "DIARIA",
                                         False)
 
