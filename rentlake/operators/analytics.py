@@ -227,14 +227,13 @@ def approx_rental_total_quantiles(rentals: DataFrame, vehicles: DataFrame,
                       F.col("q")[2].alias("p99"))
 
 
-def monthly_revenue_forecast(branch_month: DataFrame, horizon: int = 3,
-                             min_months: int = 3) -> DataFrame:
+def monthly_revenue_forecast(branch_month: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast revenue per branch for the ``horizon`` months after the last
     month in the data, by an ordinary least-squares trend fitted per branch
     over its monthly revenue (built-in regression aggregates, one pass).
 
-    Branches with fewer than ``min_months`` months of revenue get a flat
-    forecast equal to their mean. Output: FILIAL, ANO, MES, months_ahead,
+    A branch with a single month of revenue has no trend and keeps that
+    revenue. Output: FILIAL, ANO, MES, months_ahead,
     forecast_revenue (double), history_months.
     """
     series = (branch_month.where(F.col("revenue").isNotNull())
@@ -249,8 +248,7 @@ def monthly_revenue_forecast(branch_month: DataFrame, horizon: int = 3,
     grid = fit.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(steps))
     target = F.col("last_m") + F.col("months_ahead")
     trend = F.col("intercept") + F.col("slope") * target
-    value = F.when((F.col("history_months") >= min_months) & F.col("slope").isNotNull(),
-                   trend).otherwise(F.col("mean"))
+    value = F.when(F.col("slope").isNotNull(), trend).otherwise(F.col("mean"))
     return grid.select("FILIAL", F.floor(target / 12).cast("int").alias("ANO"),
                        (target % 12 + 1).cast("int").alias("MES"), "months_ahead",
                        F.greatest(value, F.lit(0.0)).alias("forecast_revenue"),

@@ -85,14 +85,19 @@ def duplicate_keys(silver: dict[str, DataFrame], keys: dict[str, str]) -> DataFr
 def orphan_rentals(locacao: DataFrame, clientes: DataFrame, despachantes: DataFrame,
                    veiculos: DataFrame) -> DataFrame:
     """Rentals naming a customer, agent or vehicle that no extract contains;
-    one row per distinct rental reference and missing dimension."""
+    one row per distinct rental reference and missing dimension.
+
+    The unknown ids are found among the distinct ids first. They are few, so
+    the rentals themselves only meet a short list, and no busy customer or
+    agent becomes a large join partition."""
     refs = locacao.select("IDLOCACAO", "IDCLIENTE", "IDDESPACHANTE", "IDVEICULO").distinct()
     parts = []
     for col, parent, label in (("IDCLIENTE", clientes, "cliente"),
                                ("IDDESPACHANTE", despachantes, "despachante"),
                                ("IDVEICULO", veiculos, "veiculo")):
-        known = parent.select(col).distinct()
-        parts.append(refs.join(known, col, "left_anti")
+        unknown = (locacao.select(col).distinct().join(parent.select(col).distinct(), col, "left_anti")
+                   .withColumnRenamed(col, "unknown"))
+        parts.append(refs.join(unknown, F.col(col).eqNullSafe(F.col("unknown")), "left_semi")
                      .select("IDLOCACAO", "IDCLIENTE", "IDDESPACHANTE", "IDVEICULO",
                              F.lit(label).alias("missing")))
     return _union(parts)
