@@ -3,12 +3,14 @@
     python -m rentlake day 20220301 --raw <extracts> --lake <root>
     python -m rentlake backfill --raw <extracts> --lake <root> [--until DAY]
     python -m rentlake gold --lake <root>
+    python -m rentlake sql "SELECT count(*) FROM locacao" --lake <root>
     python -m rentlake register --lake <root> [--database rental_lake]
     python -m rentlake stream --lake <root> --checkpoint <dir> \
         --kafka-servers host:9092 --topic contratos
 
 The session comes from ``spark-submit``; ``spark.checkpoint.dir`` should name
-a shared folder. The day is always an argument, so any day can be rerun.
+a shared folder. The day is always an argument, so any day can be rerun. With
+``--landed``, <extracts> is the raw area that the landing jobs write.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     back.add_argument("--until", default=None)
     back.add_argument("--chunk-days", type=int, default=31)
     sub.add_parser("gold", help="recompute the gold reports from silver")
+    query = sub.add_parser("sql", help="run SQL over the silver tables")
+    query.add_argument("text")
     reg = sub.add_parser("register", help="register silver and gold as external tables")
     reg.add_argument("--database", default="rental_lake")
     st = sub.add_parser("stream", help="run the contract stream fan-out")
@@ -38,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     for s in (day, back):
         s.add_argument("--raw", required=True, help="folder of raw extract tables")
         s.add_argument("--raw-template", default="{root}/{name}.parquet")
-    for s in (day, back, sub.choices["gold"], reg, st):
+        s.add_argument("--landed", action="store_true", help="the folder is what the landing jobs wrote")
+    for s in (day, back, sub.choices["gold"], query, reg, st):
         s.add_argument("--lake", required=True, help="lake root folder")
     return p
 
@@ -46,22 +51,26 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     from rentlake.plans import catalog
     from rentlake.plans.lake import Lake, backfill, run_day, run_gold
-    from rentlake.plans.runs import lake_tables
+    from rentlake.plans.runs import lake_tables, silver_views
     from rentlake.sources.messages import read_messages
-    from rentlake.sources.tables import RawTables
+    from rentlake.sources.tables import LandedTables, RawTables
     from rentlake.streaming.ingest import start_ingest
 
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"rentlake-{args.command}").getOrCreate()
     lake = Lake(args.lake)
+    if args.command in ("day", "backfill"):
+        raw = LandedTables(spark, args.raw) if args.landed else RawTables(spark, args.raw, args.raw_template)
     if args.command == "day":
-        run_day(spark, RawTables(spark, args.raw, args.raw_template), lake, args.day).show()
+        run_day(spark, raw, lake, args.day).show()
     elif args.command == "backfill":
-        raw = RawTables(spark, args.raw, args.raw_template)
         backfill(spark, raw, lake, until=args.until, chunk_days=args.chunk_days)
         run_gold(spark, lake)
     elif args.command == "gold":
         run_gold(spark, lake)
+    elif args.command == "sql":
+        silver_views(spark, lake)
+        catalog.run_sql(spark, args.text).show(truncate=False)
     elif args.command == "register":
         catalog.register_tables(spark, args.database, lake_tables(lake))
     elif args.command == "stream":

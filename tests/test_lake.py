@@ -67,6 +67,17 @@ def test_landed_days_become_bronze_and_an_emptied_day_goes(spark, raw, days):
     assert left["clientes"] == first["clientes"]
 
 
+def test_silver_tables_as_session_views(spark, raw, days):
+    lake = Lake(scratch_dir(spark, "t-views"))
+    run_bronze(spark, raw, lake, days[:1], tables=("despachantes",))
+    run_silver(spark, lake, days[:1], tables=("despachantes",))
+    runs.silver_views(spark, lake)
+    assert spark.sql("SELECT * FROM despachantes").count() == lake.silver(spark, "despachantes").count() > 0
+    assert spark.table("locacao").count() == 0
+    for name in TABLES:
+        spark.catalog.dropTempView(name)
+
+
 def test_legacy_format_ends_with_its_block(spark):
     before = spark.conf.get(LEGACY_CONF)
     with pytest.raises(ZeroDivisionError), parquet_format(spark, legacy=True):
