@@ -100,8 +100,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(((a == b) & filled).sum() / filled.sum()) if filled.any() else 1.0
 
 
+def as_bytes(slots: np.ndarray) -> bytes:
+    return slots.astype(">u2").tobytes()
+
+
 def as_text(slots: np.ndarray) -> str:
-    return slots.astype(">u2").tobytes().hex()
+    return as_bytes(slots).hex()
 
 
 def add_fingerprint(docs: DataFrame, text_col: str = "text", out: str = "fingerprint") -> DataFrame:
@@ -113,7 +117,9 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", out: str = "fingerp
     return docs.withColumn(out, fingerprints(F.col(text_col)))
 
 
-RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+#: Hashes stay binary until the result, at half the size.
+HASHES = ("edited_sha256", "fingerprint", "edited_fingerprint")
+RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 
 
@@ -135,12 +141,12 @@ def compare_with_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: s
         half = len(text) // 2
         edited = text[:len(text) - half] + follower[:half]
         other = own if edited == text else signature(edited)
-        return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), as_text(own),
-                as_text(other), likeness(own, other), likeness(own, next_own))
+        return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).digest(), as_bytes(own),
+                as_bytes(other), likeness(own, other), likeness(own, next_own))
 
     names = [c.split()[0] for c in RESULT.split(", ")]
-    numbers, text = pa.int64(), pa.string()
-    result = pa.schema(list(zip(names, (numbers, numbers, text, text, text, pa.float64(), pa.float64()))))
+    numbers, text, hashed = pa.int64(), pa.string(), pa.binary()
+    result = pa.schema(list(zip(names, (numbers, numbers, hashed, hashed, hashed, pa.float64(), pa.float64()))))
     seam = pa.schema([*result, ("part", pa.int32()), ("first_text", text), ("last_text", text)])
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -181,4 +187,5 @@ def compare_with_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: s
     # one row per partition
     seams = done.where(F.col("part").isNotNull()).select("part", "doc_id", "first_text", "last_text")
     joined = seams.repartition(1).sortWithinPartitions("part").select("doc_id", "first_text", "last_text").mapInArrow(between, RESULT)
-    return done.where(F.col("part").isNull()).select(*names).unionByName(joined)
+    whole = done.where(F.col("part").isNull()).select(*names).unionByName(joined)
+    return whole.withColumns({c: F.lower(F.hex(c)) for c in HASHES})
