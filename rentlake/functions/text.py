@@ -36,3 +36,19 @@ def uppercase_names(df: DataFrame) -> DataFrame:
 def carries_taxpayer_number(c: Column | str) -> Column:
     """True when the text contains a taxpayer number; NULL text gives false."""
     return F.coalesce(_col(c).rlike(TAXPAYER_NUMBER_PATTERN), F.lit(False))
+
+
+#: One taxpayer number, without what stands around it.
+TAXPAYER_NUMBER = r"(?<![0-9])[0-9]{11}(?![0-9])|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}"
+
+
+def mask_taxpayer_numbers(c: Column | str) -> Column:
+    """Replace each taxpayer number in a text by the digest of its 11 digits,
+    from left to right. Equal people keep equal digests, here and in columns
+    that ``pseudonymize`` treats."""
+    text = _col(c)
+    digests = F.transform(F.regexp_extract_all(text, F.lit(TAXPAYER_NUMBER), F.lit(0)),
+                          lambda n: pseudonymize(F.regexp_replace(n, "[.-]", "")))
+    between = F.split(text, TAXPAYER_NUMBER)
+    joined = F.array_join(F.zip_with(between, digests, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return F.when(text.rlike(TAXPAYER_NUMBER), joined).otherwise(text)

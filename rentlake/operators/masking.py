@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.functions.text import pseudonymize
+from rentlake.functions.text import mask_taxpayer_numbers, pseudonymize
 from rentlake.specs import REDACTED_NAME, REDACTED_PHONE
 
 
@@ -44,6 +44,18 @@ def pass_through(raw: DataFrame) -> DataFrame:
     return raw
 
 
+#: The renter's name in a contract text stands between these.
+RENTER_NAME = r"(?s)(LOCATÁRIO: ).*?(, CPF)"
+
+
+def mask_contract_texts(contracts: DataFrame) -> DataFrame:
+    """Redact the renter's name in contract texts and digest taxpayer numbers,
+    as the customer table has them. All other text stays."""
+    unnamed = F.regexp_replace("CONTRATO", RENTER_NAME, f"$1{REDACTED_NAME}$2")
+    # two steps, so that the text is rewritten once
+    return contracts.withColumn("CONTRATO", unnamed).withColumn("CONTRATO", mask_taxpayer_numbers("CONTRATO"))
+
+
 BRONZE_RULES = {
     "clientes": mask_customers,
     "despachantes": mask_agents,

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.plans import sql
+from rentlake.plans.current import current_rentals
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.messages import as_glob, read_messages
 from rentlake.sources.tables import RawTables
-from rentlake.specs import RISK_TERM
+from rentlake.specs import BUSINESS_END_DATE, RISK_TERM
 from rentlake.streaming import ingest, messages as msg, stateful
 from rentlake.streaming.decode import DECODED_COLUMNS, decode_contracts as _decode
+from rentlake.streaming.exposure import customer_exposure, risk_exposure
 
 
 def topic_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,6 +79,18 @@ def stream_risk_alerts(spark: SparkSession, source_dir: str, term: str = RISK_TE
     return spark.read.schema(rows.schema).parquet(f"{root}/alerts")
 
 
+def stream_risk_exposure(spark: SparkSession, source_dir: str, term: str = RISK_TERM) -> DataFrame:
+    """A row per risk message with its customer's open rentals, past rentals and
+    revenue, appended to a Parquet sink. The customers' figures are stored once
+    before the stream starts, not worked out again for each batch."""
+    root = scratch_dir(spark, "stream-exposure")
+    figures = customer_exposure(current_rentals(spark, source_dir), RawTables(spark, source_dir).clientes())
+    figures.write.parquet(f"{root}/customers")
+    rows = risk_exposure(topic_stream(spark, source_dir), spark.read.parquet(f"{root}/customers"), term)
+    _run(stateful.start_append(rows, f"{root}/exposure", f"{root}/checkpoint", available_now=True))
+    return spark.read.schema(rows.schema).parquet(f"{root}/exposure")
+
+
 def stream_contracts_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode every message and land it in raw JSON, bronze Parquet and the
     silver ``contratosStream`` table; returns the silver table."""
@@ -144,6 +158,15 @@ STREAM_RISK_ALERTS_SQL = (
     f"SELECT partition, \"offset\", IDCONTRATO, IDCLIENTE, DATACADASTRO, \"timestamp\" FROM {_DM} "
     f"WHERE CONTRATO LIKE '%{RISK_TERM}%'")
 
+STREAM_RISK_EXPOSURE_SQL = f"""
+SELECT partition, "offset", IDCONTRATO, customer, customer IS NOT NULL AND customer IN (SELECT IDCLIENTE FROM clientes) AS known,
+       coalesce(open_rentals, 0) AS open_rentals, coalesce(rentals, 0) AS rentals, revenue
+FROM (SELECT *, CASE WHEN regexp_full_match(trim(IDCLIENTE, ' '), '[0-9]+') THEN TRY_CAST(trim(IDCLIENTE, ' ') AS BIGINT) END AS customer
+      FROM {_DM} WHERE CONTRATO LIKE '%{RISK_TERM}%')
+LEFT JOIN (SELECT IDCLIENTE AS id, count(*) AS rentals, CAST(sum(TOTAL) AS DECIMAL(20,2)) AS revenue,
+                  count_if(DATAENTREGA IS NULL AND DATALOCACAO <= DATE '{BUSINESS_END_DATE}') AS open_rentals
+           FROM {sql.CURRENT_RENTALS} GROUP BY ALL) ON id = customer"""
+
 STREAM_CONTRACTS_INGEST_SQL = f"SELECT IDCLIENTE, IDCONTRATO, DATACADASTRO, CONTRATO FROM {_DM}"
 
 STREAM_DUPLICATE_MESSAGES_SQL = """
