@@ -34,27 +34,33 @@ def column_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def primary_key_rule(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows whose key holds two or more distinct rows on the same ingest day.
-    Each distinct row is counted with its repeats first (one partial
-    aggregation), then grouped by (key, day)."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct_rows.groupBy(*spec.key, INGEST_DATE).agg(
-        F.count(F.lit(1)).alias("_versions"), F.sum("_n").alias("_rows"))
-    total = per_key.where(F.col("_versions") >= 2).agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations"))
+
+    Rows of one key and day are compared by a 64-bit hash of all columns, nulls
+    and their places included. So one small aggregate per key and day is
+    shuffled, never the rows themselves."""
+    digest = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_key = df.groupBy(*spec.key, INGEST_DATE).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(digest).alias("_low"), F.max(digest).alias("_high"))
+    total = per_key.agg(F.coalesce(F.sum(F.when(F.col("_low") < F.col("_high"), F.col("_rows"))), F.lit(0)).alias("violations"))
     return total.select(F.lit(spec.name).alias("table"), F.lit("primary_key").alias("rule"),
                         "violations")
 
 
-def foreign_key_rule(rentals: DataFrame, col: str, parent: DataFrame,
-                     parent_key: str) -> DataFrame:
-    """Rental rows whose ``col`` appears in no parent row. Rentals are counted
-    per referenced id first, so the anti join sees one row per id."""
-    per_id = rentals.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(parent_key).alias(col)).distinct()
-    missing = per_id.join(parents, col, "left_anti")
-    total = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-    return total.select(F.lit("locacao").alias("table"), F.lit(f"foreign_key:{col}").alias("rule"),
-                        "violations")
+def foreign_key_rules(rentals: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Rental rows whose id appears in no parent row, for each id column in
+    ``parents``. All columns are counted in one pass, per referenced id, and
+    the parents' known ids are set against these counts. So an id that many
+    rentals share is one row here."""
+    used = rentals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("id")) for c in parents])).alias("ref")).select("ref.*")
+    used = used.groupBy("column", "id").agg(F.count(F.lit(1)).alias("n"))
+    known = _union([parent.select(F.lit(c).alias("column"), F.col(c).alias("id")) for c, parent in parents.items()])
+    known = known.groupBy("column", "id").agg(F.lit(0).cast("bigint").alias("n"))
+    every = used.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+    per_id = every.groupBy("column", "id").agg(F.sum("n").alias("n"), (F.bool_or("known") & F.col("id").isNotNull()).alias("known"))
+    unknown = {c: F.sum(F.when((F.col("column") == c) & ~F.col("known"), F.col("n"))) for c in parents}
+    counts = per_id.agg(*[F.coalesce(n, F.lit(0)).alias(f"foreign_key:{c}") for c, n in unknown.items()])
+    return _unpivot_counts(counts, "locacao", counts.columns)
 
 
 def constraint_report(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
@@ -65,10 +71,8 @@ def constraint_report(tables: dict[str, DataFrame], specs: dict[str, TableSpec])
     for name in ("clientes", "despachantes", "veiculos", "locacao"):
         df, spec = tables[name], specs[name]
         parts += [column_rules(df, spec), primary_key_rule(df, spec)]
-    loc = tables["locacao"]
-    for col, parent in (("IDCLIENTE", "clientes"), ("IDDESPACHANTE", "despachantes"),
-                        ("IDVEICULO", "veiculos")):
-        parts.append(foreign_key_rule(loc, col, tables[parent], col))
+    parts.append(foreign_key_rules(tables["locacao"], {
+        "IDCLIENTE": tables["clientes"], "IDDESPACHANTE": tables["despachantes"], "IDVEICULO": tables["veiculos"]}))
     return _union(parts)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +33,20 @@ LEGACY_CONF = "spark.sql.parquet.writeLegacyFormat"
 
 
 @contextmanager
-def parquet_format(spark: SparkSession, legacy: bool) -> Iterator[None]:
-    """Within this block the session writes Parquet in the legacy layout, which
-    old readers need, or in the standard one. The setting before is restored."""
-    before = spark.conf.get(LEGACY_CONF)
-    spark.conf.set(LEGACY_CONF, str(legacy).lower())
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session within this block only."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(LEGACY_CONF, before)
+        spark.conf.set(name, before)
+
+
+def parquet_format(spark: SparkSession, legacy: bool) -> AbstractContextManager[None]:
+    """Within this block the session writes Parquet in the legacy layout, which
+    old readers need, or in the standard one."""
+    return session_setting(spark, LEGACY_CONF, str(legacy).lower())
 
 
 def write_snapshot(df: DataFrame, path: str, partition_col: str = INGEST_DATE,

@@ -37,10 +37,10 @@ def decode_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _decode(RawTables(spark, source_dir).contratos_stream())
 
 
-def _changelog_job(spark, source_dir, label, build, keys, schema) -> DataFrame:
+def _changelog_job(spark, source_dir, label, build, keys, schema, large_state=False) -> DataFrame:
     root = scratch_dir(spark, label)
     agg = build(topic_stream(spark, source_dir))
-    _run(stateful.start_changelog(agg, f"{root}/table", f"{root}/checkpoint", available_now=True))
+    _run(stateful.start_changelog(agg, f"{root}/table", f"{root}/checkpoint", available_now=True, large_state=large_state))
     return stateful.read_changelog(spark, f"{root}/table", keys, schema)
 
 
@@ -64,11 +64,13 @@ def stream_hourly_contract_counts(spark: SparkSession, source_dir: str) -> DataF
 
 
 def stream_contracts_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per contract number from its earliest message."""
-    return _changelog_job(
+    """One row per contract number from its earliest message. The stream keeps
+    track of where these lie; their texts are read from the topic at the end."""
+    places = _changelog_job(
         spark, source_dir, "stream-dedup", stateful.earliest_per_contract, ["IDCONTRATO"],
-        "IDCONTRATO string, IDCLIENTE string, DATACADASTRO date, CONTRATO string, "
-        "partition int, offset bigint")
+        "IDCONTRATO string, partition int, offset bigint", large_state=True)
+    return (stateful.messages_at(places, RawTables(spark, source_dir).contratos_stream())
+            .select("IDCONTRATO", "IDCLIENTE", "DATACADASTRO", "CONTRATO", "partition", "offset"))
 
 
 def stream_risk_alerts(spark: SparkSession, source_dir: str, term: str = RISK_TERM) -> DataFrame:

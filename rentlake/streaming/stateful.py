@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlake.functions.dates import utc_day
 from rentlake.operators.latest import latest_rows
+from rentlake.sinks.files import session_setting
 from rentlake.sinks.scratch import list_names, path_exists
 from rentlake.specs import RISK_TERM
 from rentlake.streaming.decode import decoded_columns
@@ -58,20 +59,32 @@ def hourly_contract_counts(messages: DataFrame, term: str = RISK_TERM) -> DataFr
 
 
 def earliest_per_contract(messages: DataFrame) -> DataFrame:
-    """One row per contract number from its earliest message by (timestamp,
-    partition, offset); later re-sends, however late, lose to it."""
-    first = F.min(F.struct("timestamp", "partition", "offset", "IDCLIENTE", "DATACADASTRO",
-                           "CONTRATO")).alias("m")
+    """Where each contract number's earliest message by (timestamp, partition,
+    offset) lies; later re-sends, however late, lose to it. State grows with
+    the contract numbers, so it holds places, not texts (see ``messages_at``)."""
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("m")
     return (decoded_stream(messages).where(F.col("IDCONTRATO").isNotNull())
             .groupBy("IDCONTRATO").agg(first)
-            .select("IDCONTRATO", "m.IDCLIENTE", "m.DATACADASTRO", "m.CONTRATO",
-                    "m.partition", "m.offset"))
+            .select("IDCONTRATO", "m.partition", "m.offset"))
+
+
+def messages_at(places: DataFrame, messages: DataFrame) -> DataFrame:
+    """The decoded messages at the given places of the topic, one for each."""
+    found = (messages.join(places.select("partition", "offset"), ["partition", "offset"], "left_semi")
+             .dropDuplicates(["partition", "offset"]))
+    return found.select(*decoded_columns(), "partition", "offset")
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on disk and only its working set in memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_changelog(aggregate: DataFrame, path: str, checkpoint: str,
                     available_now: bool = False,
-                    processing_time: str = "1 minute") -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a changelog table."""
+                    processing_time: str = "1 minute", large_state: bool = False) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into a changelog table.
+    ``large_state`` keeps its groups on disk instead of in memory."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH, F.lit(f"{batch_id:012d}"))
@@ -82,7 +95,11 @@ def start_changelog(aggregate: DataFrame, path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))
-    return writer.start()
+    if not large_state:
+        return writer.start()
+    # a query takes the setting over when it starts
+    with session_setting(aggregate.sparkSession, STATE_STORE_CONF, ROCKSDB):
+        return writer.start()
 
 
 SNAPSHOTS = "_snapshots"
