@@ -63,3 +63,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def data_files(spark: SparkSession, path: str):
+    """The data files directly under ``path``, as a JVM list of file statuses."""
+    p, fs = _fs(spark, path)
+    found = spark.sparkContext._jvm.java.util.ArrayList()
+    for status in fs.listStatus(p):
+        if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+            found.add(status)
+    return found

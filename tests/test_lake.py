@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rentlake.operators.history import SchemaDriftError
 from rentlake.plans import catalog, current, ingest, runs
+from rentlake.plans.export import export_tables, fixed_length_columns
 from rentlake.plans.gold import build_silver
 from rentlake.plans.lake import (TABLES, Lake, backfill, ingest_days, run_bronze, run_day,
                                  run_gold, run_silver)
 from rentlake.plans.runs import lake_tables
-from rentlake.sinks.files import LEGACY_CONF, append_new_rows, parquet_format
+from rentlake.sinks.files import LEGACY_CONF, append_new_rows, parquet_format, write_table
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.tables import LandedTables, RawTables
 from tests.conftest import data_dir
@@ -86,6 +87,19 @@ def test_legacy_format_ends_with_its_block(spark):
     assert spark.conf.get(LEGACY_CONF) == before
 
 
+def test_only_the_export_has_the_legacy_layout(spark):
+    lake = Lake(scratch_dir(spark, "t-export"))
+    prices = spark.range(100).selectExpr("id", "CAST(id / 4 AS decimal(10,2)) AS price", "CAST(id AS decimal(4,0)) AS share")
+    for _ in range(2):  # an export replaces the one before
+        export_tables({"prices": prices, "ids": spark.range(3).toDF("id")}, lake)
+    write_table(prices, lake.path("gold", "prices"))
+    copy = lake.path("export", "prices")
+    assert fixed_length_columns(spark, copy) == {"price", "share"}
+    assert fixed_length_columns(spark, lake.path("export", "ids")) == fixed_length_columns(spark, lake.path("gold", "prices")) == set()
+    assert spark.read.parquet(copy).schema == lake.gold(spark, "prices").schema
+    assert spark.read.parquet(copy).exceptAll(prices).isEmpty() and spark.read.parquet(copy).count() == 100
+
+
 def test_ad_hoc_sql_keeps_other_braces(spark, monkeypatch):
     monkeypatch.setattr(runs, "build_lake", lambda *a: Lake("/nowhere-1"))
     monkeypatch.setattr(catalog, "register_tables", lambda *a, **k: [])
