@@ -15,18 +15,22 @@ from rentlake.llm import language_id, mixing, pseudonyms, sampling, simhash
 from rentlake.llm.queries import PSEUDONYM_KEY, documents, sentencepiece_model
 from rentlake.sinks.scratch import scratch_dir
 
-#: A text goes if it is surely less like every known language than this.
-LEAST_SCORE = 0.2
+#: A text of so many letters goes if it is less like every known language than
+#: this, which few texts of random letters reach.
+LEAST_SCORE, SURE_LETTERS = 0.1, 100
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those unlike all languages in
-    ``lang``. Short texts have uncertain scores and get the benefit of it."""
+    ``lang``. The fewer letters a text has below ``SURE_LETTERS``, the lower a
+    score will do; with 25 or fewer, any does."""
     profiles = language_id.train_profiles(docs)
     found = language_id.identify_language(docs, profiles, lang_out="_lang", score_out="_score")
-    doubt = 4 / F.sqrt(F.length("text"))
-    return (found.where((F.col("_lang") != language_id.UNDETERMINED) & (F.col("_score") + doubt >= LEAST_SCORE))
-            .select(*docs.columns))
+    # letters are counted only where the score alone does not do
+    letters = F.greatest(F.regexp_count("text", F.lit(r"\p{L}")), F.lit(1))
+    doubt = F.greatest(1 / F.sqrt(letters) - 1 / SURE_LETTERS ** 0.5, F.lit(0.0))
+    known = (F.col("_score") >= LEAST_SCORE) | (F.col("_score") + doubt >= LEAST_SCORE)
+    return found.where((F.col("_lang") != language_id.UNDETERMINED) & known).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every operation on empty tables, nulls, repeated rows and clashing names."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +71,16 @@ def test_pipeline_stages_follow_each_other(spark):
             assert docs.columns == before.columns
     assert {r.doc_id for r in docs.collect()} <= {None, 1, 6}
     assert all(r.pieces for r in docs.collect())
+
+
+def test_texts_in_unknown_languages_are_dropped(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    # made up: a text in a script without a profile, its first sentence alone, and random letters
+    foreign = ("Договор аренды заключается в письменной форме и вступает в силу со дня подписания. Арендатор обязан вернуть "
+               "автомобиль в исправном состоянии не позднее указанного срока, иначе он платит за каждый день просрочки.")
+    rng = random.Random(4)
+    noise = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(350))
+    added = spark.createDataFrame([(-1, foreign), (-2, foreign[:83]), (-3, noise)], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(added, allowMissingColumns=True), "")
+    assert ({r.doc_id for r in kept.select("doc_id").collect()}
+            == {r.doc_id for r in docs.where(r"text rlike '\\p{L}'").select("doc_id").collect()})
