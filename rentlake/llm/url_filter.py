@@ -2,10 +2,12 @@
 
 Pages that a rule fits get its verdict. They are also evidence: a host with
 allowed pages is a source of trust, which flows along links to the hosts it
-links to, and a host with blocked pages is a source of distrust, which flows
-against the links to the hosts that link to it. Both are personalised PageRanks
-over host edges. Pages without a rule go by their host: it is blocked where
-distrust outweighs all else that is known of it.
+links to, and a host with blocked pages is a source of distrust, which it
+shares with the other hosts of its owner. Both are personalised PageRanks over
+host edges. Pages without a rule go by their host: it is blocked where distrust
+outweighs all else that is known of it. Distrust also goes against the links:
+a host's undecided pages count as blocked to the share of its links that lead
+to blocked hosts, however many pages it has.
 """
 
 from __future__ import annotations
@@ -51,29 +53,29 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def host_edges(pages: DataFrame, hosts: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Weighted edges ``src, dst, weight`` between different hosts.
+def link_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Links between different hosts as ``src, dst, weight``. They count once
+    per page and link. Relative links stay on their host and add nothing."""
+    return (pages.select(url_host(F.col(url_col)).alias("src"),
+                         F.explode(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1))).alias("dst"))
+            .withColumn("dst", F.translate("dst", UPPER, LOWER))
+            .where((F.col("src") != "") & (F.col("src") != F.col("dst")))
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
-    A host's links to another one count once per page and link. Relative links
-    stay on their host and add nothing. A subdomain and the nearest domain
-    above it that has pages belong to one owner, and are linked both ways with
-    the weight of one link.
-    """
-    linked = (pages.select(url_host(F.col(url_col)).alias("src"),
-                           F.explode(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1))).alias("dst"))
-              .withColumn("dst", F.translate("dst", UPPER, LOWER))
-              .where((F.col("src") != "") & (F.col("src") != F.col("dst")))
-              .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+def owner_edges(hosts: DataFrame) -> DataFrame:
+    """Edges ``src, dst, weight`` within one owner's hosts: a subdomain and the
+    nearest domain above it that has pages are joined both ways with the weight
+    of one link."""
     labels = F.split("host", r"\.")
     above = hosts.select("host", F.posexplode(F.transform(
         F.sequence(F.lit(2), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
         .alias("steps", "parent")).where(F.size(labels) > 1)
     owners = (above.join(hosts.select(F.col("host").alias("parent")), "parent")
               .groupBy("host").agg(F.min_by("parent", "steps").alias("parent")))
-    family = owners.select(F.explode(F.array(
+    return owners.select(F.explode(F.array(
         F.struct(F.col("host").alias("src"), F.col("parent").alias("dst")),
         F.struct(F.col("parent").alias("src"), F.col("host").alias("dst")))).alias("e")).select("e.*", F.lit(1.0).alias("weight"))
-    return linked.unionByName(family).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
@@ -111,7 +113,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5,
     The verdict is the rule's where one fits. Else it is ``block`` if distrust
     makes up more than ``threshold`` of the host's distrust, trust and
     undecided pages, and ``allow`` if not. For a host without links to others
-    that is the share of its pages that rules block. Null urls and urls
+    that is the share of its pages that rules block, for one without a rule or
+    trust the share of its links that lead to blocked hosts. Hosts blocked by
+    their links count for those that link to them in turn. Null urls and urls
     without ``://`` have an empty host, on which nothing is known: allow.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
@@ -121,19 +125,33 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5,
     counts = cut_lineage(judged.where(F.col("host") != "").groupBy("host").agg(
         F.count_if(F.col("verdict") == "allow").alias("trust"), F.count_if(F.col("verdict") == "block").alias("distrust"),
         F.count_if(F.col("verdict").isNull()).alias("open")))
-    edges = cut_lineage(host_edges(pages, counts.select("host"), url_col, html_col))
-    ways = edges.withColumn("kind", F.lit("trust")).unionByName(edges.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.lit("distrust").alias("kind")))
+    links = cut_lineage(link_edges(pages, url_col, html_col))
+    owners = cut_lineage(owner_edges(counts.select("host")))
+    ways = (links.unionByName(owners).withColumn("kind", F.lit("trust"))
+            .unionByName(owners.withColumn("kind", F.lit("distrust"))))
     seeds = counts.select("host", F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("double").alias("mass"))
                                                       for k in ("trust", "distrust")])).alias("x")).select("host", "x.*")
     ranks = (spread(seeds.where(F.col("mass") > 0).select("kind", "host", "mass"), ways)
              .groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("mass")).otherwise(0.0)).alias(f"{k}_rank")
                                     for k in ("trust", "distrust")]))
-    known = F.col("distrust_rank") + F.col("trust_rank") + (1 - DAMPING) * F.col("open")
-    blocked = cut_lineage(counts.join(ranks, "host").where(F.col("distrust_rank") > threshold * known)
-                          .select("host", F.lit(True).alias("_blocked")))
-    if blocked.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS:
-        blocked = F.broadcast(blocked)
+    totals = links.groupBy(F.col("src").alias("host")).agg(F.sum("weight").alias("links"))
+    standing = cut_lineage(counts.join(ranks, "host", "left").join(totals, "host", "left")
+                           .select("host", "links", ((1 - DAMPING) * F.col("open")).alias("open"),
+                                   *[F.coalesce(k, F.lit(0.0)).alias(k) for k in ("trust_rank", "distrust_rank")]))
+    enough = threshold * (F.col("distrust_rank") + F.col("trust_rank") + F.col("open"))
+    blocked, before = standing.where(F.col("distrust_rank") > enough), 0
+    while True:
+        blocked = cut_lineage(blocked.select("host", F.lit(True).alias("_blocked")))
+        found = blocked.count()
+        if found <= BROADCAST_HOSTS:
+            blocked = F.broadcast(blocked)
+        if found == before:
+            break
+        before = found
+        led = (links.join(blocked.withColumnRenamed("host", "dst"), "dst")
+               .groupBy(F.col("src").alias("host")).agg(F.sum("weight").alias("led")))
+        share = F.coalesce(F.col("led") / F.col("links"), F.lit(0.0))
+        blocked = standing.join(led, "host", "left").where(F.col("distrust_rank") + share * F.col("open") > enough)
     return (judged.join(blocked, "host", "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("verdict", F.when(F.col("_blocked"), "block").otherwise("allow")).alias("verdict")))

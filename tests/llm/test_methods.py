@@ -67,6 +67,16 @@ def test_url_rules_and_spread(spark):
     assert out[9] == ("friend.org", None, "allow")
 
 
+def test_hosts_that_link_to_blocked_ones(spark):
+    links = {"farm.org": ["bad.net"], "second.org": ["farm.org"], "news.org": ["bad.net", "a.org", "b.org"], "a.org": [], "bad.net": []}
+    pages = [(f"http://{host}/{'es' if host == 'bad.net' else 'de'}/{i}", "".join(f'<a href="http://{x}/">x</a>' for x in to))
+             for host, to in links.items() for i in range(3 if host == "bad.net" else 40)]
+    out = url_filter.filter_urls(spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id int, url string, html string"),
+                                 [("net", "/es/", "block")])
+    assert {(r.host, r.verdict) for r in out.collect()} == {
+        ("bad.net", "block"), ("farm.org", "block"), ("second.org", "block"), ("news.org", "allow"), ("a.org", "allow")}
+
+
 def test_spread_equals_dense_power_iteration(spark):
     rng = np.random.default_rng(3)
     edges = {(int(a), int(b)): float(w) for a, b, w in rng.integers(1, 9, (25, 3)) if a != b}
