@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.llm import (language_id, license_scan, mixing, order_minhash, pseudonyms, quality, sampling, sharding,
-                          simhash, url_filter)
+                          simhash, token_alignment, url_filter, vector_search)
 from rentlake.sinks.scratch import cut_lineage
 
 SHARDS = 24
@@ -116,3 +116,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, and whether it is usual for its language and
     source."""
     return quality.judge_quality(documents(spark, folder))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors of every fiftieth one, by exact inner
+    products of whole numbers, into which components are scaled by 256."""
+    share_package(spark)
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", whole.alias("embedding"))
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    aligned = token_alignment.align_tokens(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                                           sentencepiece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return (token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
