@@ -38,7 +38,7 @@ NODE_WORDS = 50_000
 #: Words at home in one task, on average.
 TASK_WORDS = 20_000
 #: Node pairs and word pairs held at a time; more are worked through in parts.
-FRONTIER = 1 << 20
+FRONTIER = 1 << 18
 #: Distinct words of a partition held before they are passed on.
 HELD_WORDS = 500_000
 
@@ -92,7 +92,7 @@ class Trie:
         for i, members in enumerate(GROUPS):
             group[list(members.encode("latin-1"))] = i
         counts = np.bincount(np.repeat(np.arange(len(words)), sizes) * LEVELS + group[letters],
-                             minlength=len(words) * LEVELS).reshape(-1, LEVELS)
+                             minlength=len(words) * LEVELS).reshape(-1, LEVELS).astype(np.int32)
         self.order = np.lexsort(counts.T[::-1])
         counts = counts[self.order]
         self.letters, self.sizes = letters, sizes[self.order]
@@ -174,7 +174,7 @@ def near_words(own: Trie, every: Trie) -> Iterator[tuple[np.ndarray, np.ndarray]
         width = own.last[a] - own.first[a]
         word, leaf = spans(own.first[a], width), np.repeat(b, width)
         sizes = every.last[leaf] - every.first[leaf]
-        parts = np.flatnonzero(np.diff(np.cumsum(sizes) // (4 * FRONTIER))) + 1
+        parts = np.flatnonzero(np.diff(np.cumsum(sizes) // FRONTIER)) + 1
         for w, f, n in zip(np.split(word, parts), np.split(every.first[leaf], parts), np.split(sizes, parts)):
             i, j = np.repeat(w, n), spans(f, n)
             # one change leaves the first two letters alone or the last two
@@ -208,7 +208,8 @@ def add_near_words(words: DataFrame) -> DataFrame:
     differ by exactly one letter, and ``near, near_n``, the most frequent of
     them (of several the first in code-point order). Words are distinct, of
     Latin-1 letters and at least five long."""
-    counts = letter_counts(F.col("word"))
+    words = cut_lineage(words.select("word", "n", F.array(*letter_counts(F.col("word"))).alias("counts")))
+    counts = [F.col("counts")[i] for i in range(LEVELS)]
     total, depth = words.count(), 2
     while depth < LEVELS:
         largest = words.groupBy(*[c.alias(f"c{i}") for i, c in enumerate(counts[:depth])]).count().agg(F.max("count")).first()[0]
@@ -218,10 +219,9 @@ def add_near_words(words: DataFrame) -> DataFrame:
     tasks = max(1, total // TASK_WORDS)
     one = lambda *signs: [dict(zip(at, signs)) for at in permutations(range(depth), len(signs))]
     strays = [{}, *one(1), *one(-1), *one(1, -1)]
-    node = F.array(*counts[:depth])
-    task = lambda s: F.pmod(F.xxhash64(*[node[i] + s.get(i, 0) for i in range(depth)]), F.lit(tasks)).cast("int")
+    task = lambda s: F.pmod(F.xxhash64(*[counts[i] + s.get(i, 0) for i in range(depth)]), F.lit(tasks)).cast("int")
     # no word has fewer than no letters of a group
-    visits = [F.when(F.least(F.lit(0), *[node[i] + x for i, x in s.items()]) == 0, task(s)) for s in strays[1:]]
+    visits = [F.when(F.least(F.lit(0), *[counts[i] + x for i, x in s.items()]) == 0, task(s)) for s in strays[1:]]
     dealt = (words.select("word", "n", F.array_distinct(F.array_compact(F.array(task({}), *visits))).alias("tasks"))
              .select("word", "n", F.posexplode("tasks").alias("place", "task"))
              .select("task", "word", "n", (F.col("place") == 0).alias("home")))
