@@ -21,7 +21,7 @@ from rentlake.llm.words import let
 ROUNDS = 8
 
 _NAME = r"A-Za-z0-9À-ɏ._%+\-"
-EMAIL = rf"(?<![{_NAME}])[{_NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = rf"(?<![{_NAME}])[{_NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET_NAME = (r"(?=[PpTtSsAa])(?<![A-Za-z0-9])(?i:password|passwd|pwd|passphrase|token|secret|api[_-]?key|access[_-]?key)"
                r"[ \t]{0,3}[=:][ \t]{0,3}[\"']?")
 SECRET = SECRET_NAME + r"[A-Za-z0-9/+_-]{8,}+"

@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import shutil
 import tempfile
 
@@ -15,8 +16,9 @@ from rentlake.llm import (language_id, license_scan, mixing, order_minhash, pseu
 from rentlake.sinks.scratch import cut_lineage
 
 SHARDS = 24
-#: Key of the pseudonyms, unless the environment has one of its own.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "rentlake")
+#: The secret that pseudonyms depend on. Without one in the environment, each
+#: run draws its own, and its pseudonyms don't agree with those of other runs.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
 #: Which sites to take: all of .com but the English part of one, and none of
 #: the Spanish and French parts of .net.
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
