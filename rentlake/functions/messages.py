@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentlake.specs import MESSAGE_FIELDS, MESSAGE_SCHEMA
+from rentlake.specs import MESSAGE_FIELDS
 
 
 def message_text(value: Column | str) -> Column:
@@ -14,19 +14,25 @@ def message_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def object_keys(text: Column) -> Column:
-    """The top-level keys and values of a text that is exactly one JSON object,
-    apart from white space around it; else NULL.
+def _one_object(text: Column, kind: str) -> Column:
+    """A text that is exactly one JSON object, apart from white space around
+    it, parsed as ``kind``; else NULL.
 
-    Spark's parser stops at the end of the first value and takes single
-    quotes. As the only element of an array, the text can hold no second value
-    and nothing after the object; as a member of an object, it cannot close the
-    array itself.
+    Spark's parser stops at the end of the first value. So the text is parsed as
+    the first element of an array that ends in the text's own hash: if the text
+    holds a second value, or closes the array, the hash isn't the second element.
     """
-    strict = {"allowSingleQuotes": "false"}
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
-    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v map<string,string>", strict)["v"]
-    return F.when((F.size(listed) == 1) & member.isNotNull(), listed[0])
+    digest = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"digest":"'), digest, F.lit('"}]')), f"array<{kind}>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # as an array's only element, the parsed text is looked at twice but made once
+    return F.transform(F.array(listed), lambda x: F.when((F.size(x) == 2) & (x[1]["digest"] == digest), x[0]))[0]
+
+
+def object_keys(text: Column) -> Column:
+    """The top-level keys and values of a text that is exactly one JSON object;
+    else NULL."""
+    return _one_object(text, "map<string,string>")
 
 
 def decode_message(value: Column | str) -> Column:
@@ -34,10 +40,10 @@ def decode_message(value: Column | str) -> Column:
 
     Keys match case-sensitively; missing keys and JSON nulls give NULL; extra
     keys are ignored. Values that are not UTF-8 text of exactly one JSON object
-    give a struct of four NULLs.
+    give four NULLs.
     """
-    text = message_text(value)
-    parsed = F.from_json(F.when(object_keys(text).isNotNull(), text), MESSAGE_SCHEMA)
+    fields = ",".join(f"{f}:string" for f in (*MESSAGE_FIELDS, "digest"))
+    parsed = _one_object(message_text(value), f"struct<{fields}>")
     return F.struct(*[parsed[f].alias(f) for f in MESSAGE_FIELDS])
 
 

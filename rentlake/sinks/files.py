@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.operators.history import align, check_schema, new_rows
+from rentlake.sinks import compaction
 from rentlake.sinks.scratch import list_names, path_exists
 from rentlake.specs import INGEST_DATE
 
@@ -92,7 +93,8 @@ def write_table(df: DataFrame, path: str, files: int | None = None,
 
 
 def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored history at ``path``; an empty table when the path is missing.
+    """The stored history at ``path``, by its newest manifest if it was
+    compacted; an empty table when the path is missing.
 
     Only a missing path falls back to empty; a history whose columns or types
     differ from ``schema`` raises, and columns are matched by name.
@@ -101,6 +103,7 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], schema)
     stored = spark.read.parquet(path)
     check_schema(schema, stored.schema)
+    stored = compaction.read_table(spark, path, stored.schema)
     return stored.select(*[f.name for f in schema.fields])
 
 

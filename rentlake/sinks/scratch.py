@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,12 +58,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when absent)."""
+@dataclass(frozen=True)
+class Entry:
+    name: str
+    bytes: int
+    folder: bool
+
+
+def entries(spark: SparkSession, path: str) -> list[Entry]:
+    """The files and folders directly under ``path``, by name (none when absent)."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+    return sorted((Entry(s.getPath().getName(), s.getLen(), s.isDirectory()) for s in fs.listStatus(p)), key=lambda e: e.name)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when absent)."""
+    return [e.name for e in entries(spark, path)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all. It must not
+    exist yet."""
+    p, fs = _fs(spark, path)
+    made = p.suffix(f".{uuid.uuid4().hex[:8]}.tmp")
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.getParent(), "_" + made.getName())
+    stream = fs.create(hidden, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if fs.exists(p) or not fs.rename(hidden, p):
+        raise FileExistsError(path)
 
 
 def data_files(spark: SparkSession, path: str):

@@ -183,3 +183,16 @@ def test_snapshot_scan_prunes_to_the_day(spark, raw):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ingest_date" in plan
     assert df.where(F.col("ingest_date") != "20220103").count() == 0
+
+
+def test_session_views_do_not_hide_missing_tables(spark):
+    path = scratch_dir(spark, "t-hidden")
+    spark.range(3).write.parquet(path)
+    spark.range(1).createOrReplaceTempView("clientes")
+    try:
+        database = f"hidden_{path.rsplit('-', 1)[-1]}"
+        for _ in range(2):
+            assert catalog.register_tables(spark, database, {"clientes": (path, ())}) == ["clientes"]
+            assert catalog.run_sql(spark, f"SELECT count(*) FROM {database}.clientes").first()[0] == 3
+    finally:
+        spark.catalog.dropTempView("clientes")

@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rentlake.functions.messages import decode_message, message_text, object_keys
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.messages import read_messages
 from rentlake.specs import TOPIC_SCHEMA
@@ -169,3 +170,13 @@ def test_daily_counts_survive_restart(spark):
     got = {r.DATACADASTRO: r.TOTAL for r in stateful.read_changelog(
         spark, f"{root}/t", ["DATACADASTRO"], "DATACADASTRO date, TOTAL bigint").collect()}
     assert got == {dt.date(2022, 3, 9): 2}
+
+
+def test_only_whole_strict_json_objects_are_decoded(spark):
+    # made up: texts that a lenient parser takes for contracts
+    bad = ['{"idcliente":NaN}', '{"idcliente":-Infinity}', '{"idcliente":"1"} x', '[{"idcliente":"1"}]', "{'idcliente':'1'}",
+           '{"idcliente":"1"},{"idcliente":"2"}', '{"idcliente":"1"}],[{"x":1}', "null", "", '{"idcliente":"1"', '{"idcliente":012}']
+    good = ['{"idcliente":"1"}', ' {"idcliente":"1","x":{"y":[1]}}\n', '{"digest":"0","idcliente":1}']
+    rows = spark.createDataFrame([(t.encode(),) for t in bad + good], "value binary")
+    found = rows.select(decode_message("value")["idcliente"], object_keys(message_text("value")).isNotNull()).collect()
+    assert [tuple(r) for r in found] == [(None, False)] * len(bad) + [("1", True)] * len(good)
