@@ -112,7 +112,7 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 KEY_FILTER_MAX_KEYS = 2_000_000
 
 
-def _history_candidates(today: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def history_candidates(today: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """History rows that could equal one of today's rows: those whose key
     occurs today. An equal row shares every column, the key included, so no
     match is lost. With a bounded set of today's keys the filter is a
@@ -134,7 +134,7 @@ def append_new_rows(today: DataFrame, path: str, files: int | None = None,
     history as it was, a rerun adds nothing, and the stored set is the same
     whatever order days are merged in. Columns are matched by name and a
     changed schema raises. With ``keys``, only history rows sharing a key
-    with today's rows are compared (see ``_history_candidates``), so a daily
+    with today's rows are compared (see ``history_candidates``), so a daily
     merge shuffles the day and its matching history, not all history.
     Assumes one writer per table.
     """
@@ -145,6 +145,6 @@ def append_new_rows(today: DataFrame, path: str, files: int | None = None,
     if not exists:
         fresh = today.distinct()
     else:
-        candidates = _history_candidates(today, history, keys) if keys else history
+        candidates = history_candidates(today, history, keys) if keys else history
         fresh = new_rows(today, candidates)
     compact(fresh, files).write.mode("append").parquet(path)

@@ -60,9 +60,9 @@ def test_reports_aggregate_before_joining(spark):
 
 
 def test_daily_merge_narrows_history_by_key(spark):
-    from rentlake.sinks.files import _history_candidates
+    from rentlake.sinks.files import history_candidates
 
     history = spark.range(1000).selectExpr("id AS k", "CAST(id % 7 AS STRING) AS v")
     today = spark.createDataFrame([(3, "3"), (5, "x")], "k bigint, v string")
-    text = plan(_history_candidates(today, history, ["k"]))
+    text = plan(history_candidates(today, history, ["k"]))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
