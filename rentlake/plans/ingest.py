@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.plans import layers
+from rentlake.functions.dates import parse_day_first
+from rentlake.plans import layers, sql
 from rentlake.plans.lake import TABLES, Lake, ingest_days, run_bronze, validate_day
 from rentlake.sinks.scratch import scratch_dir
+from rentlake.sources import extended_json
 from rentlake.sources.documents import read_documents
 from rentlake.sources.tables import LandedTables, RawTables
 from rentlake.specs import INGEST_DATE, INITIAL_LOAD_DAY, RELATIONAL
@@ -92,6 +94,36 @@ CONTRACT_DOCUMENTS_JSON_READ_SQL = " UNION ALL ".join(
     f"contrato, observacao FROM contratos" for layout in ("lines", "pretty"))
 
 
+def typed_documents(contratos: DataFrame, spelling: str) -> DataFrame:
+    """Contract documents as the store types them: customer numbers are long
+    integers and registration days dates, where the exported text is one."""
+    number, day = F.col("idcliente"), parse_day_first("datacadastro")
+    is_number = number.rlike(r"^(0|-?[1-9][0-9]*)\z") & number.try_cast("bigint").isNotNull()
+    return contratos.select(
+        "_id", extended_json.either(F.when(is_number, extended_json.wrap_number(number, spelling)), number).alias("idcliente"),
+        "idcontrato", extended_json.either(extended_json.wrap_date(day, spelling), F.col("datacadastro")).alias("datacadastro"),
+        "contrato", "observacao")
+
+
+def contract_collection_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dump the whole contract collection in each spelling of extended JSON and
+    load the dumps again. All give the same rows."""
+    contratos, root = RawTables(spark, source_dir).contratos(), scratch_dir(spark, "collection")
+    out = None
+    for spelling in extended_json.SPELLINGS:
+        extended_json.write_collection(typed_documents(contratos, spelling), f"{root}/{spelling}")
+        back = extended_json.read_collection(spark, f"{root}/{spelling}", "_id string, idcliente string, idcontrato string, "
+                                             "datacadastro date, contrato string, observacao string")
+        rows = back.select(F.lit(spelling).alias("dump"), F.col("_id").alias("oid"), *back.columns[1:])
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+CONTRACT_COLLECTION_IMPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{spelling}' AS dump, _id['$oid'] AS oid, idcliente, idcontrato, {sql.day_first('datacadastro')} AS datacadastro, "
+    f"contrato, observacao FROM contratos" for spelling in extended_json.SPELLINGS)
+
+
 def extract_tables(sources: dict[str, DataFrame], raw_root: str, day: str) -> dict[str, str]:
     """Copy operational tables into ``<raw_root>/<table>/ingest_date=<day>`` as
     Parquet, replacing only that day's directory. ``sources`` may come from
