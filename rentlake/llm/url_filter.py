@@ -1,20 +1,19 @@
-"""URL filter: rules first, then trust that spreads over the link graph.
-
-Pages that a rule fits get its verdict. They are also evidence: a host with
-allowed pages is a source of trust, which flows along links to the hosts it
-links to, and a host with blocked pages is a source of distrust, which it
-shares with the other hosts of its owner. Both are personalised PageRanks over
-host edges. Pages without a rule go by their host: it is blocked where distrust
-outweighs all else that is known of it. Distrust also goes against the links:
-a host's undecided pages count as blocked to the share of its links that lead
-to blocked hosts, however many pages it has.
+"""URL filter: rules first, then trust and distrust that spread over links.
+
+Pages that a rule fits get its verdict. They are also evidence on their hosts.
+Trust starts at hosts with allowed pages and flows along links, shared out over
+the hosts that one links to. Distrust starts at hosts with blocked pages and
+flows against the links: a host takes on the distrust of those it links to, by
+the share of its pages that do. Both are personalised PageRanks over host edges.
+Pages without a rule go by their host, which is blocked where distrust passes a
+threshold and trust.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.sinks.scratch import cut_lineage
@@ -53,20 +52,28 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def link_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Links between different hosts as ``src, dst, weight``. They count once
-    per page and link. Relative links stay on their host and add nothing."""
-    return (pages.select(url_host(F.col(url_col)).alias("src"),
-                         F.explode(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1))).alias("dst"))
-            .withColumn("dst", F.translate("dst", UPPER, LOWER))
-            .where((F.col("src") != "") & (F.col("src") != F.col("dst")))
-            .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+def linked_hosts(html: Column, host: Column) -> Column:
+    """The other hosts that a page links to. Relative links stay on its own."""
+    found = F.transform(F.regexp_extract_all(html, F.lit(LINK), F.lit(1)), lambda h: F.translate(h, UPPER, LOWER))
+    return F.array_remove(F.array_distinct(found), host)
+
+
+def link_edges(pages: DataFrame) -> DataFrame:
+    """Links between hosts as ``src, dst, weight, undecided`` from ``host,
+    linked, verdict`` of pages: how many pages of ``src`` link to ``dst``, and
+    how many of these have no verdict. A page that links to several hosts is
+    shared out evenly."""
+    share = 1 / F.size("linked")
+    return (pages.where((F.col("host") != "") & (F.size("linked") > 0))
+            .select(F.col("host").alias("src"), F.explode("linked").alias("dst"), share.alias("weight"),
+                    F.when(F.col("verdict").isNull(), share).otherwise(0.0).alias("undecided"))
+            .groupBy("src", "dst").agg(F.sum("weight").alias("weight"), F.sum("undecided").alias("undecided")))
 
 
 def owner_edges(hosts: DataFrame) -> DataFrame:
-    """Edges ``src, dst, weight`` within one owner's hosts: a subdomain and the
+    """Edges like those of links within one owner's hosts: a subdomain and the
     nearest domain above it that has pages are joined both ways with the weight
-    of one link."""
+    of one page."""
     labels = F.split("host", r"\.")
     above = hosts.select("host", F.posexplode(F.transform(
         F.sequence(F.lit(2), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
@@ -75,22 +82,22 @@ def owner_edges(hosts: DataFrame) -> DataFrame:
               .groupBy("host").agg(F.min_by("parent", "steps").alias("parent")))
     return owners.select(F.explode(F.array(
         F.struct(F.col("host").alias("src"), F.col("parent").alias("dst")),
-        F.struct(F.col("parent").alias("src"), F.col("host").alias("dst")))).alias("e")).select("e.*", F.lit(1.0).alias("weight"))
+        F.struct(F.col("parent").alias("src"), F.col("host").alias("dst")))).alias("e")).select(
+            "e.*", F.lit(1.0).alias("weight"), F.lit(1.0).alias("undecided"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
+def spread(seeds: DataFrame, ways: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:
     """Personalised PageRank of several kinds at once.
 
-    ``seeds``: ``kind, host, mass``; ``edges``: ``kind, src, dst, weight``. The
-    result has the columns of ``seeds``. Each step, a host keeps 1 - damping
-    of its seed and gets damping times what others pass on, split by edge
-    weight. Steps go on until less than ``tolerance`` of all mass moves; mass
-    that reaches a host without edges ends there.
+    ``seeds``: ``kind, host, mass``; ``ways``: ``kind, src, dst, share``. The
+    result has the columns of ``seeds``: each host has its own mass and
+    ``damping`` times the shares it gets of others'. Steps go on until less than
+    ``tolerance`` of all mass moves; mass that reaches a host without ways on
+    ends there. From no host may shares of more than 1 go out, or else to none
+    may shares of more than 1 come in.
     """
-    total = Window.partitionBy("kind", "src")
-    shares = cut_lineage(edges.withColumn("share", damping * F.col("weight") / F.sum("weight").over(total))
-                         .select("kind", "src", "dst", "share"))
-    base = cut_lineage(seeds.withColumn("mass", (1 - damping) * F.col("mass")))
+    shares = cut_lineage(ways.withColumn("share", damping * F.col("share")).select("kind", "src", "dst", "share"))
+    base = cut_lineage(seeds)
     ranks = base
     while True:
         before = ranks
@@ -110,48 +117,38 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5,
                 url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict``.
 
-    The verdict is the rule's where one fits. Else it is ``block`` if distrust
-    makes up more than ``threshold`` of the host's distrust, trust and
-    undecided pages, and ``allow`` if not. For a host without links to others
-    that is the share of its pages that rules block, for one without a rule or
-    trust the share of its links that lead to blocked hosts. Hosts blocked by
-    their links count for those that link to them in turn. Null urls and urls
-    without ``://`` have an empty host, on which nothing is known: allow.
+    The verdict is the rule's where one fits. Else it is ``block`` if the host's
+    distrust is more than ``threshold`` and than its trust, and ``allow`` if not.
+    A host's own part in both is the share of its pages that rules block or
+    allow; to this comes what links bring. So a host is blocked if most of its
+    pages link to blocked hosts, however many it has, but not for a few links.
+    Null urls and urls without ``://`` have an empty host, on which nothing is
+    known: allow.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     judged = cut_lineage(pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"),
-                                      match_rule(host, path, rules).alias("found"))
-                         .select("page_id", "host", "path", "found.*"))
+                                      match_rule(host, path, rules).alias("found"), linked_hosts(F.col(html_col), host).alias("linked"))
+                         .select("page_id", "host", "path", "found.*", "linked"))
     counts = cut_lineage(judged.where(F.col("host") != "").groupBy("host").agg(
-        F.count_if(F.col("verdict") == "allow").alias("trust"), F.count_if(F.col("verdict") == "block").alias("distrust"),
-        F.count_if(F.col("verdict").isNull()).alias("open")))
-    links = cut_lineage(link_edges(pages, url_col, html_col))
-    owners = cut_lineage(owner_edges(counts.select("host")))
-    ways = (links.unionByName(owners).withColumn("kind", F.lit("trust"))
-            .unionByName(owners.withColumn("kind", F.lit("distrust"))))
-    seeds = counts.select("host", F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("double").alias("mass"))
-                                                      for k in ("trust", "distrust")])).alias("x")).select("host", "x.*")
-    ranks = (spread(seeds.where(F.col("mass") > 0).select("kind", "host", "mass"), ways)
-             .groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("mass")).otherwise(0.0)).alias(f"{k}_rank")
-                                    for k in ("trust", "distrust")]))
-    totals = links.groupBy(F.col("src").alias("host")).agg(F.sum("weight").alias("links"))
-    standing = cut_lineage(counts.join(ranks, "host", "left").join(totals, "host", "left")
-                           .select("host", "links", ((1 - DAMPING) * F.col("open")).alias("open"),
-                                   *[F.coalesce(k, F.lit(0.0)).alias(k) for k in ("trust_rank", "distrust_rank")]))
-    enough = threshold * (F.col("distrust_rank") + F.col("trust_rank") + F.col("open"))
-    blocked, before = standing.where(F.col("distrust_rank") > enough), 0
-    while True:
-        blocked = cut_lineage(blocked.select("host", F.lit(True).alias("_blocked")))
-        found = blocked.count()
-        if found <= BROADCAST_HOSTS:
-            blocked = F.broadcast(blocked)
-        if found == before:
-            break
-        before = found
-        led = (links.join(blocked.withColumnRenamed("host", "dst"), "dst")
-               .groupBy(F.col("src").alias("host")).agg(F.sum("weight").alias("led")))
-        share = F.coalesce(F.col("led") / F.col("links"), F.lit(0.0))
-        blocked = standing.join(led, "host", "left").where(F.col("distrust_rank") + share * F.col("open") > enough)
+        F.count("*").alias("pages"), *[F.count_if(F.col("verdict") == v).alias(k) for k, v in (("trust", "allow"), ("distrust", "block"))]))
+    seeds = (counts.select("host", "pages", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "n"))
+             .where("n > 0").select("kind", "host", (F.col("n") / F.col("pages")).alias("mass")))
+    links = cut_lineage(link_edges(judged).unionByName(owner_edges(counts.select("host")))
+                        .groupBy("src", "dst").agg(F.sum("weight").alias("weight"), F.sum("undecided").alias("undecided")))
+    sent = links.groupBy("src").agg(F.sum("weight").alias("sent"), F.sum("undecided").alias("open"))
+    # distrust is the chance to end at a blocked page, from any page of the host,
+    # so pages that link nowhere or have a verdict count, but lead no further
+    ways = (links.join(sent, "src").join(counts.select(F.col("host").alias("src"), "pages"), "src")
+            .select(F.explode(F.array(
+                F.struct(F.lit("trust").alias("kind"), "src", "dst", (F.col("weight") / F.col("sent")).alias("share")),
+                F.struct(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"),
+                         (F.col("undecided") / F.greatest("pages", "open")).alias("share")))).alias("way")).select("way.*"))
+    rank = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0))
+    blocked = cut_lineage(spread(seeds, ways).groupBy("host").agg(rank("trust").alias("trust"), rank("distrust").alias("distrust"))
+                          .where((F.col("distrust") > threshold) & (F.col("distrust") > F.col("trust")))
+                          .select("host", F.lit(True).alias("_blocked")))
+    if blocked.count() <= BROADCAST_HOSTS:
+        blocked = F.broadcast(blocked)
     return (judged.join(blocked, "host", "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("verdict", F.when(F.col("_blocked"), "block").otherwise("allow")).alias("verdict")))

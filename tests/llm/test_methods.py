@@ -77,20 +77,37 @@ def test_hosts_that_link_to_blocked_ones(spark):
         ("bad.net", "block"), ("farm.org", "block"), ("second.org", "block"), ("news.org", "allow"), ("a.org", "allow")}
 
 
+def test_distrust_counts_pages_and_equals_a_dense_solution(spark):
+    # pages of each host by the host they link to; made up
+    pages = {"bad.net": {None: 3}, "farm.org": {"bad.net": 40}, "second.org": {"farm.org": 5}, "large.org": {"bad.net": 1, None: 499},
+             "fan.org": {"large.org": 1}, "mixed.org": {"bad.net": 21, "large.org": 9}, "few.org": {"bad.net": 10, None: 10}}
+    rows = [(f"http://{host}/{'es' if host == 'bad.net' else 'de'}/", f'<a href="https://{to}/">x</a>' if to else "")
+            for host, links in pages.items() for to, n in links.items() for _ in range(n)]
+    out = url_filter.filter_urls(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string"),
+                                 [("net", "/es/", "block")])
+    hosts = list(pages)
+    share = np.array([[pages[a].get(b, 0) / sum(pages[a].values()) for b in hosts] for a in hosts])
+    distrust = np.linalg.solve(np.eye(len(hosts)) - 0.85 * share, np.array([h == "bad.net" for h in hosts], float))
+    verdicts = {(r.host, r.verdict) for r in out.collect()}
+    assert verdicts == {(h, "block" if d > 0.5 else "allow") for h, d in zip(hosts, distrust)}
+    assert {h for h, v in verdicts if v == "block"} == {"bad.net", "farm.org", "second.org", "mixed.org"}
+
+
 def test_spread_equals_dense_power_iteration(spark):
     rng = np.random.default_rng(3)
     edges = {(int(a), int(b)): float(w) for a, b, w in rng.integers(1, 9, (25, 3)) if a != b}
+    share = {(a, b): w / sum(x for (c, _), x in edges.items() if c == a) for (a, b), w in edges.items()}
     seeds = {1: 5.0, 4: 1.0}
-    df = spark.createDataFrame([("t", str(a), str(b), w) for (a, b), w in edges.items()], "kind string, src string, dst string, weight double")
+    df = spark.createDataFrame([("t", str(a), str(b), w) for (a, b), w in share.items()], "kind string, src string, dst string, share double")
     got = url_filter.spread(spark.createDataFrame([("t", str(h), m) for h, m in seeds.items()], "kind string, host string, mass double"),
                             df, tolerance=1e-9)
     matrix = np.zeros((10, 10))
-    for (a, b), w in edges.items():
-        matrix[b, a] = w / sum(x for (c, _), x in edges.items() if c == a)
+    for (a, b), w in share.items():
+        matrix[b, a] = w
     start = np.array([seeds.get(i, 0) for i in range(10)])
-    want = np.linalg.solve(np.eye(10) - 0.85 * matrix, 0.15 * start)
+    want = np.linalg.solve(np.eye(10) - 0.85 * matrix, start)
     found = {int(r.host): r.mass for r in got.collect()}
-    assert all(abs(found.get(i, 0) - want[i]) < 1e-6 for i in range(10))
+    assert all(abs(found.get(i, 0) - want[i]) < 1e-5 for i in range(10))
 
 
 def test_order_fingerprints(spark):
