@@ -140,9 +140,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     def other_shard(group: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(group) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        group = _arranged(group)
+        group, queries = _arranged(group), _arranged(queries.rename(columns={"query_id": "id", "query": "v"}))
         return BallTree(group["id"].to_numpy(), np.stack(group["v"].to_numpy())).search(
-            queries["query_id"].to_numpy(), np.stack(queries["query"].to_numpy()), queries["floor"].to_numpy(), k)
+            queries["id"].to_numpy(), np.stack(queries["v"].to_numpy()), queries["floor"].to_numpy(), k)
 
     result = "query_id bigint, vec_id bigint, score bigint"
     nearby = cut_lineage(rows.groupBy("shard").applyInPandas(own_shard, result))

@@ -38,17 +38,48 @@ def test_languages_of_held_out_documents(spark):
 def test_licences_whole_changed_and_absent(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(500)]
-    notice = license_scan.NOTICES["BSD text"]
+    notice = license_scan.NOTICES["BSD"]
     changed = notice.replace("Redistribution", "Distribution")  # breaks one shingle
     broken = " ".join(w if i % 3 else "other" for i, w in enumerate(notice.split()))
     texts = {i: f"{prose(rng, words, i * 7)} {notice.upper() if i % 2 else changed} {prose(rng, words, 90)}" for i in range(1, 60)}
     texts |= {100: broken, 101: prose(rng, words, 300), 102: "Released\nunder the MIT License."}
     out = license_scan.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id int, text string")).collect()
-    assert {(r.doc_id, r.license) for r in out} == {(i, "BSD text") for i in range(1, 60)} | {(102, "MIT")}
+    assert {(r.doc_id, r.license) for r in out} == {(i, "BSD") for i in range(1, 60)} | {(102, "MIT")}
     with pytest.raises(ValueError):
         license_scan.scan_licenses(documents(spark), {"short": "All rights reserved."})
 
 
+def test_licences_equal_exact_containment_in_all_windows(spark):
+    rng = random.Random(7)
+    notices = license_scan.NOTICES
+    words = [w for n in notices.values() for w in n.split()]
+    # made up: each notice alone, versions without a template, and mixtures
+    texts = [*notices.values(), "licensed under the GNU General Public License, version 1.", "Licensed under CC BY 2.0."]
+    texts += [" ".join([prose(rng, words, 60), rng.choice(list(notices.values())), prose(rng, words, 9), rng.choice(list(notices.values()))])
+              for _ in range(60)]
+
+    def runs(text):
+        w = re.findall(r"[^\W_]+", text.lower())
+        return [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
+
+    want = {}
+    for i, text in enumerate(texts):
+        found = runs(text)
+        for name, notice in notices.items():
+            wanted = set(runs(notice))
+            for start in range(0, len(found), len(wanted)):
+                window = set(found[start:start + 2 * len(wanted)])
+                share = len(wanted & window) / len(wanted)
+                if share >= 0.8 and all(s in window for s in wanted if re.search(r"\d", "".join(s))):
+                    key = i, name.split(" ")[0]
+                    want[key] = max(want.get(key, 0), share)
+    out = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.license): r.containment for r in out} == want
+    assert all((i, name.split(" ")[0]) in want for i, name in enumerate(notices))
+    versions = {"GPL-2.0", "GPL-3.0", "CC-BY-3.0", "CC-BY-4.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"}
+    assert all(len(versions & {n for j, n in want if j == i}) < 2 for i in range(len(notices) + 2))
+
+
 def test_url_rules_and_spread(spark):
     def page(host, path, *links):
         return f"http://{host}{path}", "".join(f'<a href="https://{x}/">x</a>' for x in links)
