@@ -36,11 +36,11 @@ LEVELS = len(GROUPS) + 1
 #: Most words that one path of the trie's upper part may hold, unless it is whole.
 NODE_WORDS = 50_000
 #: Words at home in one task, on average.
-TASK_WORDS = 20_000
+TASK_WORDS = 10_000
 #: Node pairs and word pairs held at a time; more are worked through in parts.
 FRONTIER = 1 << 18
 #: Distinct words of a partition held before they are passed on.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 
 
 def lower_ascii(text: str) -> str:
