@@ -16,7 +16,7 @@ from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.messages import as_glob, read_messages
 from rentlake.sources.tables import RawTables
 from rentlake.specs import BUSINESS_END_DATE, RISK_TERM
-from rentlake.streaming import ingest, messages as msg, stateful
+from rentlake.streaming import ingest, messages as msg, repeats, stateful
 from rentlake.streaming.decode import DECODED_COLUMNS, decode_contracts as _decode
 from rentlake.streaming.exposure import customer_exposure, risk_exposure
 
@@ -102,6 +102,14 @@ def stream_contracts_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.read_stream_layer(spark, f"{root}/lake", "silver").select(*DECODED_COLUMNS)
 
 
+def stream_repeat_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk contracts whose customer had another one within the 30 days up to
+    theirs, with the number of contracts in that time."""
+    root = scratch_dir(spark, "stream-repeats")
+    _run(repeats.start_reports(topic_stream(spark, source_dir), f"{root}/table", f"{root}/checkpoint", available_now=True))
+    return repeats.read_reports(spark, f"{root}/table")
+
+
 def stream_duplicate_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages sent more than once (identical bytes)."""
     return msg.duplicate_messages(RawTables(spark, source_dir).contratos_stream())
@@ -169,6 +177,16 @@ LEFT JOIN (SELECT IDCLIENTE AS id, count(*) AS rentals, CAST(sum(TOTAL) AS DECIM
                   count_if(DATAENTREGA IS NULL AND DATALOCACAO <= DATE '{BUSINESS_END_DATE}') AS open_rentals
            FROM {sql.CURRENT_RENTALS} GROUP BY ALL) ON id = customer"""
 
+STREAM_REPEAT_RISK_CUSTOMERS_SQL = f"""
+SELECT * FROM (
+  SELECT customer, IDCONTRATO, "time", count(*) OVER (PARTITION BY customer ORDER BY "time"
+      RANGE BETWEEN INTERVAL {repeats.HOURS} HOURS PRECEDING AND CURRENT ROW) AS contracts
+  FROM (SELECT CASE WHEN regexp_full_match(trim(IDCLIENTE, ' '), '[0-9]+') THEN TRY_CAST(trim(IDCLIENTE, ' ') AS BIGINT) END AS customer,
+               IDCONTRATO, min("timestamp") AS "time"
+        FROM {_DM} WHERE CONTRATO LIKE '%{RISK_TERM}%' GROUP BY ALL)
+  WHERE customer IS NOT NULL AND IDCONTRATO IS NOT NULL)
+WHERE contracts > 1"""
+
 STREAM_CONTRACTS_INGEST_SQL = f"SELECT IDCLIENTE, IDCONTRATO, DATACADASTRO, CONTRATO FROM {_DM}"
 
 STREAM_DUPLICATE_MESSAGES_SQL = """
