@@ -12,6 +12,7 @@ from rentlake.plans import sql
 from rentlake.plans.current import current_rentals
 from rentlake.plans.gold import silver_from_raw
 from rentlake.plans.lake import Lake
+from rentlake.sinks import text_index
 from rentlake.sinks.files import write_table
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.tables import RawTables
@@ -64,3 +65,37 @@ LEFT JOIN {_as_of("despachantes", "IDDESPACHANTE", {"branch": "trim(upper(FILIAL
   ON d.IDDESPACHANTE = r.IDDESPACHANTE AND d.DATALOCACAO IS NOT DISTINCT FROM r.DATALOCACAO
 LEFT JOIN {_as_of("veiculos", "IDVEICULO", {"model": "trim(upper(MODELO), ' ')", "daily_rate": sql.money("DIARIA")})} v
   ON v.IDVEICULO = r.IDVEICULO AND v.DATALOCACAO IS NOT DISTINCT FROM r.DATALOCACAO"""
+
+
+SEARCH_TERMS = ("risco", "prorrogação de 14 dias", "Tipo de Contrato: RISCO")
+
+
+def store_contract_texts(texts: DataFrame, path: str) -> None:
+    """Add contract texts to a searchable store. One customer's lie together, so
+    that names and addresses occur in few files."""
+    texts.repartitionByRange("IDCLIENTE").write.mode("append").parquet(path)
+
+
+def contract_text_search(spark: SparkSession, source_dir: str, terms: tuple[str, ...] = SEARCH_TERMS) -> DataFrame:
+    """Contracts and contract messages that contain each term, and how often.
+    Messages arrive after the documents were indexed, and are found as well."""
+    raw, path = RawTables(spark, source_dir), scratch_dir(spark, "contract-texts")
+    columns = ("IDCONTRATO", "IDCLIENTE", "CONTRATO")
+    store_contract_texts(silver_from_raw(raw, "contratos").select(F.lit("documents").alias("source"), *columns), path)
+    text_index.index_texts(spark, path, "CONTRATO")
+    store_contract_texts(decode_contracts(spark, source_dir).select(F.lit("messages").alias("source"), *columns), path)
+    out = None
+    for term in terms:
+        rows = text_index.search_texts(spark, path, "CONTRATO", term).select(
+            F.lit(term).alias("term"), "source", "IDCONTRATO", "IDCLIENTE", "occurrences")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+CONTRACT_TEXT_SEARCH_SQL = f"""
+SELECT term, source, IDCONTRATO, IDCLIENTE,
+       CAST((length(CONTRATO) - length(replace(CONTRATO, term, ''))) / length(term) AS BIGINT) AS occurrences
+FROM (SELECT 'documents' AS source, IDCONTRATO, IDCLIENTE, CONTRATO FROM {sql.silver_contracts()}
+      UNION ALL SELECT 'messages', IDCONTRATO, IDCLIENTE, CONTRATO FROM {sql.DECODED_MESSAGES}),
+     (SELECT unnest({list(SEARCH_TERMS)}) AS term)
+WHERE contains(CONTRATO, term)"""
