@@ -200,7 +200,7 @@ def _describe(group: pd.DataFrame) -> pd.DataFrame:
     near = (pd.DataFrame({"at": i, "near": words[j], "near_n": n[j]})
             .sort_values(["at", "near_n", "near"], ascending=[True, False, True]).drop_duplicates("at").set_index("at"))
     found = pd.DataFrame({"word": words[home], "n": n[home], "n_near": np.bincount(i, minlength=len(home))}).join(near)
-    return found.astype({"near_n": "Int64"})
+    return found.astype({"word": object, "near": object, "near_n": "Int64"})
 
 
 def add_near_words(words: DataFrame) -> DataFrame:
