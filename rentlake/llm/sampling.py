@@ -31,7 +31,7 @@ from rentlake.llm.language_id import letter_table
 
 #: Texts are worked on in blocks of about so many bytes, and their lattices are
 #: built for so many code points at a time.
-BLOCK_BYTES, STRETCH_CHARS = 8_000_000, 500_000
+BLOCK_BYTES, STRETCH_CHARS = 4_000_000, 500_000
 #: Draws are compared on this grid, exactly.
 GRID = 1 << 20
 BASE, STEP = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
