@@ -193,7 +193,7 @@ def _describe(group: pd.DataFrame) -> pd.DataFrame:
     words, n = group["word"].to_numpy(object), group["n"].to_numpy()
     home = np.flatnonzero(group["home"].to_numpy())
     if not len(home):
-        return pd.DataFrame({"word": [], "n": [], "n_near": [], "near": [], "near_n": []})
+        return pd.DataFrame()
     own, every = Trie(words[home]), Trie(words)
     pairs = [(own.order[i], every.order[j]) for i, j in near_words(own, every)]
     i, j = (np.concatenate([p[k] for p in pairs] or [np.zeros(0, np.int64)]) for k in (0, 1))

@@ -29,7 +29,7 @@ def test_spelling_variants(spark, monkeypatch):
     words = {"".join(rng.choices("abeéßz", k=rng.randrange(5, 9))) for _ in range(300)} | {"a" * 3000, "a" * 2999 + "b", "a" * 2999}
     counts = {w: rng.choice([3, 5, 9, 40, 41, 900]) for w in sorted(words)}
     monkeypatch.setattr(spelling, "NODE_WORDS", 50)
-    monkeypatch.setattr(spelling, "TASK_WORDS", 100)
+    monkeypatch.setattr(spelling, "TASK_WORDS", 6)
     monkeypatch.setattr(spelling, "FRONTIER", 64)
     got = {r.word: r for r in spelling.group_variants(spark.createDataFrame(list(counts.items()), "word string, n bigint")).collect()}
     forms = {}
