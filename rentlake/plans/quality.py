@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import quality
+from rentlake.operators import discovery, quality
 from rentlake.plans import sql
 from rentlake.plans.gold import silver_from_raw
+from rentlake.plans.lake import per_table
+from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.tables import RawTables
 from rentlake.specs import (ACTIVE_STATUS, AVAILABLE_STATUS, INITIAL_LOAD_DAY, RELATIONAL,
                             SPECS)
@@ -20,6 +22,31 @@ def constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.constraint_report(tables, SPECS)
 
 
+def constraint_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns that identify rows of the relational extracts, and columns that
+    refer to other tables, with the rows that contradict each.
+
+    The extracts come without declared keys. Each table's distinct rows are
+    stored once by column, and every later pass reads only the columns it
+    compares. Finds may be due to chance; the counts help to judge them."""
+    raw, root = RawTables(spark, source_dir), scratch_dir(spark, "discovery")
+    names = [*[t.name for t in RELATIONAL], "descontos"]
+
+    def examine(name: str) -> tuple[DataFrame, int, dict[tuple[str, ...], int]]:
+        raw.table(name).distinct().write.parquet(f"{root}/{name}")
+        rows = spark.read.parquet(f"{root}/{name}")
+        total = rows.count()
+        return rows, total, discovery.discover_keys(rows, total)
+
+    examined = dict(zip(names, per_table(examine, names)))
+    tables, totals, keys = ({name: found[i] for name, found in examined.items()} for i in range(3))
+    single = {name: [k[0] for k in found if len(k) == 1] for name, found in keys.items()}
+    found = [("key", name, ",".join(k), None, totals[name], n) for name in keys for k, n in keys[name].items()]
+    found += [("reference", name, column, f"{parent}.{key}", totals[name], n)
+              for name, column, parent, key, n in discovery.discover_references(tables, totals, single)]
+    return spark.createDataFrame(found, "kind string, table string, columns string, refers_to string, rows bigint, exceptions bigint")
+
+
 def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys holding more than one silver row (changed source rows)."""
     raw = RawTables(spark, source_dir)

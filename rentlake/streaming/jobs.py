@@ -8,7 +8,10 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentlake.plans import sql
 from rentlake.plans.current import current_rentals
@@ -16,10 +19,13 @@ from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.messages import as_glob, read_messages
 from rentlake.sources.tables import RawTables
 from rentlake.specs import BUSINESS_END_DATE, RISK_TERM
-from rentlake.streaming import ingest, messages as msg, repeats, stateful
+from rentlake.streaming import ingest, messages as msg, repeats, replay, stateful
 from rentlake.streaming.decode import DECODED_COLUMNS, decode_contracts as _decode
 from rentlake.streaming.exposure import customer_exposure, risk_exposure
 
+#: From when on messages are replayed by default.
+REPLAY_SINCE = datetime(2022, 6, 1, tzinfo=timezone.utc)
+
 
 def topic_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_messages(spark, as_glob(RawTables(spark, source_dir).path("contratos_stream")))
@@ -102,6 +108,21 @@ def stream_contracts_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.read_stream_layer(spark, f"{root}/lake", "silver").select(*DECODED_COLUMNS)
 
 
+def replay_contract_stream(spark: SparkSession, source_dir: str, since: datetime = REPLAY_SINCE) -> DataFrame:
+    """Land every message, then all from ``since`` on once more, as after a
+    correction of the decoding. Returns where the replay started in each
+    partition and how many of the silver rows are older and how many are its own."""
+    root = scratch_dir(spark, "stream-replay")
+    _run(ingest.start_ingest(topic_stream(spark, source_dir), f"{root}/lake", f"{root}/checkpoint", available_now=True))
+    ranges = ingest.replay(spark, RawTables(spark, source_dir).contratos_stream(), topic_stream(spark, source_dir),
+                           f"{root}/lake", f"{root}/replay", since)
+    own = F.col("batch").startswith(replay.PREFIX)
+    counts = (ingest.read_stream_layer(spark, f"{root}/lake", "silver").groupBy("topic", "partition")
+              .agg(F.count_if(~own).alias("kept"), F.count_if(own).alias("replayed")))
+    same = counts["topic"].eqNullSafe(ranges["topic"]) & counts["partition"].eqNullSafe(ranges["partition"])
+    return ranges.join(counts, same).select(ranges["topic"], ranges["partition"], "start_offset", "kept", "replayed")
+
+
 def stream_repeat_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk contracts whose customer had another one within the 30 days up to
     theirs, with the number of contracts in that time."""
@@ -189,6 +210,13 @@ WHERE contracts > 1"""
 
 STREAM_CONTRACTS_INGEST_SQL = f"SELECT IDCLIENTE, IDCONTRATO, DATACADASTRO, CONTRATO FROM {_DM}"
 
+REPLAY_CONTRACT_STREAM_SQL = f"""
+SELECT topic, partition, start_offset, count_if("offset" < start_offset) AS kept, count_if("offset" >= start_offset) AS replayed
+FROM (SELECT *, coalesce(min("offset") FILTER ("timestamp" >= TIMESTAMPTZ '{REPLAY_SINCE.isoformat()}') OVER place,
+                         max("offset") OVER place + 1) AS start_offset
+      FROM contratos_stream WINDOW place AS (PARTITION BY topic, partition))
+GROUP BY ALL"""
+
 STREAM_DUPLICATE_MESSAGES_SQL = """
 SELECT f.p AS first_partition, f.o AS first_offset, copies, f.t AS first_timestamp, last_timestamp
 FROM (SELECT min({'t': "timestamp", 'p': partition, 'o': "offset"}) AS f, count(*) AS copies,
