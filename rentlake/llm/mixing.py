@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from rentlake.llm.words import count_words
 from rentlake.sinks.scratch import cut_lineage
 
-#: Bins per source for the running totals: tasks see a bin, not a source.
-BINS = 4096
+#: Bins of keys for the running totals, for each factor of e between keys. No
+#: bin gets more than 1 in 2.7 * ``BINS`` of the documents of equal weight, so
+#: tasks see a small part of a source.
+BINS = 512
+#: Smaller keys, which are next to impossible, share the first bin.
+LEAST_KEY = 1e-18
 #: Up to so many sources, their few numbers are sent to every task.
 BROADCAST_SOURCES = 100_000
 
@@ -35,14 +39,17 @@ def measure(docs: DataFrame, seed: str = "mix", id_col: str = "doc_id", text_col
     """Add what the mix needs to know of a document: its ``size`` in words and
     its sampling ``key``.
 
-    The key lies between 0 and 1 and orders documents as the exponential keys
-    -ln(u) / weight do, where u follows from a hash of the id and the text, so
-    that reruns agree. A null text has size 0.
+    The key is -ln(u) / weight, where u follows from a hash of the id and the
+    text, so that reruns agree. A null text has size 0.
     """
     # one of 2^53 equally likely numbers above 0
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) + 0.5) / float(1 << 53)
     return docs.withColumns({"size": count_words(F.col(text_col)),
-                             "key": 1 - F.pow(drawn, 1 / quality_weight(F.col(text_col)))})
+                             "key": -F.log(drawn) / quality_weight(F.col(text_col))})
+
+
+def _bin(key: Column) -> Column:
+    return F.floor(F.log(F.greatest(key, F.lit(LEAST_KEY))) * BINS).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -78,7 +85,7 @@ def mix_sources(measured: DataFrame, weights: Sequence[float] = (5, 2, 1), share
                 most: float = 2.0, source_col: str = "source") -> DataFrame:
     """Add how often each measured document enters the mix.
 
-    New columns: ``source_size`` and ``target`` of its source in words, the
+    New columns, in place of any of the same names: ``source_size`` and ``target`` of its source in words, the
     number of whole ``copies`` that are used, and ``taken``, the words these
     copies have. See ``source_targets`` for the shares and ``measure`` for the
     input. Each source's sum of ``taken`` differs from its target by at most
@@ -92,8 +99,7 @@ def mix_sources(measured: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     then the one bin in which the words run out. So no task sees a whole
     source, and documents are compared with their source's border only.
     """
-    keyed = measured.withColumn("_bin", F.floor(F.col("key") * BINS).cast("int"))
-    sized = keyed.select(F.col(source_col).alias("source"), "_bin", "key", "size")
+    sized = measured.select(F.col(source_col).alias("source"), _bin(F.col("key")).alias("_bin"), "key", "size")
     bins = cut_lineage(sized.groupBy("source", "_bin").agg(F.sum("size").alias("words")))
     targets = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
@@ -113,12 +119,12 @@ def mix_sources(measured: DataFrame, weights: Sequence[float] = (5, 2, 1), share
               .groupBy("_source", "_last").agg(F.max(F.when(F.col("fits"), F.col("key"))).alias("_border")))
     plan = cut_lineage(targets.join(border, F.col("source").eqNullSafe(F.col("_source")), "left")
                        .select(F.col("source").alias("_source"), "source_size", "target", "passes", "_last", "_border"))
-    again = (F.col("size") > 0) & ((F.col("_bin") < F.col("_last")) | (F.col("key") <= F.col("_border")))
-    kept = keyed.drop("source_size", "target", "copies", "taken", "passes")
-    return (kept.join(_sent_along(plan), F.col(source_col).eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.col("passes") + F.coalesce(again, F.lit(False)).cast("int"))
-            .withColumn("taken", (F.col("copies") * F.col("size")).cast("bigint"))
-            .drop("_source", "_bin", "_last", "_border", "passes"))
+    docs, plan = measured.drop("source_size", "target", "copies", "taken"), _sent_along(plan)
+    again = (docs["size"] > 0) & ((_bin(docs["key"]) < plan["_last"]) | (docs["key"] <= plan["_border"]))
+    copies = plan["passes"] + F.coalesce(again, F.lit(False)).cast("int")
+    return (docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]))
+            .select(*[docs[f"`{c}`"] for c in docs.columns], plan["source_size"], plan["target"], copies.alias("copies"),
+                    (copies * docs["size"]).cast("bigint").alias("taken")))
 
 
 def _sent_along(per_source: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ smallest hashes, puts them back into the order of the text and hashes that
 sequence. Moved, doubled or missing passages then change the fingerprint, and
 the share of equal slots follows the edit distance.
 
-All slots share one hash of a piece: its highest bits name the slot, the rest
-ranks it there. So a text is hashed once, not once per slot.
+Each piece is hashed once. A slot ranks all pieces anew by multiplying their
+hashes with an odd number of its own.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ K, SLOTS, PIECES = 8, 64, 2
 PLACE_BITS = 24
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 PRIME = 0x100000001B3
-IN_SLOT = np.uint64((1 << 58) - 1)
+#: Ranks that are worked out at a time.
+RANKS = 1 << 14
+#: Text of a partition when sorting all texts.
+PART_BYTES = 512 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -49,9 +52,26 @@ def _sorted_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both >> np.uint64(PLACE_BITS), both & np.uint64((1 << PLACE_BITS) - 1)
 
 
+FACTORS = _mix(np.arange(1, SLOTS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
+
+
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """The places of each slot's ``PIECES`` smallest hashes, one row a slot;
+    fewer if there are no more hashes."""
+    out = np.empty((SLOTS, min(PIECES, len(hashes))), np.int64)
+    step = max(1, RANKS // len(hashes))
+    for slot in range(0, SLOTS, step):
+        ranks = hashes * FACTORS[slot:slot + step, None]
+        for i in range(out.shape[1]):
+            least = ranks.argmin(axis=1)
+            out[slot:slot + step, i] = least
+            ranks[np.arange(len(ranks)), least] = np.iinfo(np.uint64).max
+    return out
+
+
 def signature(text: str) -> np.ndarray:
-    """The fingerprint's slots as 16-bit numbers; 0 marks a slot without a
-    piece. A text shorter than a piece is one piece, an empty one none."""
+    """The fingerprint's slots as 16-bit numbers, all 0 for an empty text. A
+    text shorter than a piece is one piece."""
     out = np.zeros(SLOTS, np.uint16)
     if not text:
         return out
@@ -68,29 +88,13 @@ def signature(text: str) -> np.ndarray:
     occurrence = (index - np.maximum.accumulate(np.where(begins, index, 0))).astype(np.uint64)
     numbered = (pieces | occurrence << np.uint64(40)) * GOLDEN
     numbered = (numbered ^ numbered >> np.uint64(32)) * GOLDEN
-    # the highest bits are the slot, the others the rank there; take the
-    # smallest PIECES of each slot, in long texts from among the small ones
-    count = SLOTS * PIECES
-    few = np.arange(len(numbered)) if len(numbered) <= 8 * count else np.flatnonzero(
-        (numbered & IN_SLOT) < np.uint64(int(2.0 ** 58 * 8 * count / len(numbered))))
-    order = few[np.argsort(numbered[few])]
-    slots = (numbered[order] >> np.uint64(58)).astype(np.int64)
-    starts = np.searchsorted(slots, np.arange(SLOTS + 1))
-    if len(few) < len(numbered) and (np.diff(starts) < PIECES).any():
-        order = np.argsort(numbered)
-        slots = (numbered[order] >> np.uint64(58)).astype(np.int64)
-        starts = np.searchsorted(slots, np.arange(SLOTS + 1))
-    taken = starts[:-1, None] + np.arange(PIECES)
-    there = taken < starts[1:, None]
-    taken = order[np.where(there, taken, 0)]
-    # back into the order of the text; missing pieces last
-    where = np.where(there, places[taken].astype(np.int64), np.iinfo(np.int64).max)
-    back = np.argsort(where, axis=1)
-    values = np.where(np.take_along_axis(there, back, 1), np.take_along_axis(numbered[taken], back, 1), np.uint64(0))
+    chosen = _smallest(numbered)
+    # back into the order of the text
+    back = np.argsort(places[chosen], axis=1)
     mixed = np.zeros(SLOTS, np.uint64)
-    for column in values.T:
+    for column in np.take_along_axis(numbered[chosen], back, 1).T:
         mixed = _mix(mixed * GOLDEN + column)
-    return np.where(there[:, 0], mixed % np.uint64(65535) + np.uint64(1), 0).astype(np.uint16)
+    return (mixed % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -180,8 +184,9 @@ def compare_with_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     ordered = (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
                .withColumn("tie", F.xxhash64("text")))
-    parts = ordered.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = (ordered.repartitionByRange(int(parts), "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    size = ordered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+    ordered = (ordered.repartitionByRange(parts, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
                .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
     done = cut_lineage(ordered.mapInArrow(within, RESULT + ", part int, first_text string, last_text string"))
     # one row per partition

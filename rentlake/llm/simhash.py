@@ -211,12 +211,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, distance: int
     """Keep one row of each near-duplicate group: that with the smallest id,
     nulls last, and among rows with equal ids any one, the same on each run.
     All columns are returned as they were."""
-    row = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    known = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")
+    mark = max(docs.columns, key=len) + "_"  # longer than all names in use
+    row = docs.withColumn(mark, F.xxhash64(*docs.columns))
+    known = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(mark).alias("row"))
     prints = cut_lineage(add_fingerprint(row.select(known.alias("known"), F.col(text_col).alias("_text")),
                                          shingle_words, "_text").drop("_text"))
     first = prints.groupBy("fingerprint").agg(F.min("known").alias("known"))
     kept = (components(prints, distance).join(first, "fingerprint")
-            .groupBy("component").agg(F.min("known").alias("known")).select(F.col("known._row").alias("_row")))
+            .groupBy("component").agg(F.min("known").alias("known")).select(F.col("known.row").alias(mark)))
     # rows that are equal in every column share a hash; the last step leaves one
-    return row.join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return row.join(kept.distinct(), mark, "left_semi").dropDuplicates([mark]).select(*docs.columns)

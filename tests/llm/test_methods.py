@@ -165,6 +165,55 @@ def test_order_fingerprints(spark):
     assert {r.doc_id: (r.n_chars, r.edited_sha256, r.edited_fingerprint, r.near_next) for r in out.collect()} == want
 
 
+def plain_order_minhash(text):
+    """Slots by a search over all numbered pieces for each slot."""
+    seen, pieces = {}, []
+    for i in range(max(1, len(text) - order_minhash.K + 1)):
+        piece = text[i:i + order_minhash.K]
+        seen[piece] = seen.get(piece, 0) + 1
+        pieces.append((piece, seen[piece]))
+    slots = []
+    for slot in range(order_minhash.SLOTS):
+        rank = [hashlib.sha1(repr((slot, p)).encode()).digest() for p in pieces]
+        least = sorted(range(len(pieces)), key=rank.__getitem__)[:order_minhash.PIECES]
+        slots.append(tuple(pieces[i] for i in sorted(least)))
+    return slots
+
+
+def test_order_likeness_follows_a_plain_version():
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randrange(3, 9))) for _ in range(300)]
+    got, want = [], []
+    for length in [12] * 40 + [60] * 40:
+        text = prose(rng, words, length)
+        half = len(text) // 2
+        # short texts keep their order too: swapped halves are clearly less alike
+        swapped = text[half:] + text[:half]
+        for other in (text, swapped, text[:half] + prose(rng, words, length // 2)):
+            a, b = plain_order_minhash(text), plain_order_minhash(other)
+            got.append(order_minhash.likeness(order_minhash.signature(text), order_minhash.signature(other)))
+            want.append(sum(x == y for x, y in zip(a, b)) / len(a))
+    for kind in range(3):
+        mean = [sum(x[kind::3]) / len(x[kind::3]) for x in (got, want)]
+        assert abs(mean[0] - mean[1]) < 0.03
+    assert set(got[::3]) == {1.0} and max(got[1::3]) < 0.8
+
+
+def test_sampling_keys_spread_over_bins(spark):
+    # made up: a source of low quality, whose keys are large
+    docs = spark.range(50000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"),
+                                     F.concat(F.lit("##### 12345 ab "), F.col("id")).alias("text"))
+    measured = mixing.measure(docs)
+    largest = measured.groupBy(mixing._bin(F.col("key"))).count().agg(F.max("count")).first()[0]
+    assert largest < 0.01 * 50000
+    # columns with the names of inner steps stay as they are
+    named = measured.withColumns({c: F.lit(7) for c in ("_bin", "passes", "_last", "_source")})
+    out = mixing.mix_sources(named, share=0.5)
+    assert out.where("_bin = 7 and passes = 7 and _last = 7 and _source = 7").count() == 50000
+    taken, target = out.agg(F.sum("taken"), F.max("target")).first()
+    assert abs(taken - target) <= 4
+
+
 def test_targets_equal_repeated_sharing(spark):
     sizes = {"a": 100, "b": 1000, "c": 50, None: 400, "d": 0}
     out = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size bigint"), (5, 2, 1), 1.5, 2.0)
