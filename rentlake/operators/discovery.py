@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ WIDEST = 3
 #: Sketches of 2^14 registers err by 0.8 %; a set of columns is ruled out only
 #: if it misses by six times that.
 SKETCH_BITS, SKETCH_ERROR = 14, 0.05
+#: About as many rows are grouped by one task.
+ROWS_TOGETHER = 1_000_000
 
 
 def _few(exceptions: int, rows: int) -> bool:
@@ -32,16 +35,31 @@ def _values(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
 
-def key_exceptions(rows: DataFrame, sets: Sequence[tuple[str, ...]], day: str = INGEST_DATE) -> dict[tuple[str, ...], int]:
-    """For each set of columns, how many rows share its values and the day with
-    another row. ``rows`` are distinct. Each set is grouped by its own columns,
-    so nothing else of a row is read or shuffled."""
-    if not sets:
-        return {}
-    counts = [rows.groupBy(day, *columns).agg(F.count(F.lit(1)).alias("n"))
-              .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("exceptions"))
-              .select(F.lit(i).alias("i"), "exceptions") for i, columns in enumerate(sets)]
-    return {sets[r.i]: r.exceptions for r in reduce(DataFrame.unionByName, counts).collect()}
+def key_exceptions(rows: DataFrame, sets: Sequence[tuple[str, ...]], total: int, leading: Sequence[str],
+                   day: str = INGEST_DATE) -> dict[tuple[str, ...], int]:
+    """For each set of columns, how many of the ``total`` distinct rows share
+    its values and the day with another row.
+
+    Rows that share the values of a set share each of them. So the rows are
+    dealt out once by the first of the ``leading`` columns that a set has, and
+    all sets with that column are then grouped where the rows are. One such
+    copy is on disk at a time.
+    """
+    found: dict[tuple[str, ...], int] = {}
+    for lead in leading:
+        led = [s for s in sets if lead == next(c for c in leading if c in s)]
+        if not led:
+            continue
+        together = rows.select(day, *sorted({c for s in led for c in s}))
+        if len(led) > 1:
+            together = together.repartition(max(8, total // ROWS_TOGETHER), day, lead).persist(StorageLevel.DISK_ONLY)
+        counts = [together.groupBy(day, *columns).agg(F.count(F.lit(1)).alias("n"))
+                  .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("exceptions"))
+                  .select(F.lit(i).alias("i"), "exceptions") for i, columns in enumerate(led)]
+        found |= {led[r.i]: r.exceptions for r in reduce(DataFrame.unionByName, counts).collect()}
+        if len(led) > 1:
+            together.unpersist(blocking=True)
+    return found
 
 
 def discover_keys(rows: DataFrame, total: int, day: str = INGEST_DATE) -> dict[tuple[str, ...], int]:
@@ -56,15 +74,18 @@ def discover_keys(rows: DataFrame, total: int, day: str = INGEST_DATE) -> dict[t
     """
     columns = sorted(c for c in rows.columns if c != day)
     keys: dict[tuple[str, ...], int] = {}
+    leading = columns
     for width in range(1, min(WIDEST, len(columns)) + 1) if total else ():
         sets = [s for s in combinations(columns, width) if not any(set(k) <= set(s) for k in keys)]
         if not sets:
             break
         sketched = rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_values((day, *s)), F.lit(SKETCH_BITS))).alias(str(i))
                               for i, s in enumerate(sets)]).first()
+        if width == 1:
+            leading = [c for _, c in sorted(zip(sketched, columns), reverse=True)]
         least = total * (1 - PER_THOUSAND / 1000) * (1 - SKETCH_ERROR)
         likely = [s for s, values in zip(sets, sketched) if values >= least - 1]
-        keys |= {s: n for s, n in key_exceptions(rows, likely, day).items() if _few(n, total)}
+        keys |= {s: n for s, n in key_exceptions(rows, likely, total, leading, day).items() if _few(n, total)}
     return keys
 
 

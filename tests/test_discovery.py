@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from rentlake.operators import discovery
 from rentlake.plans import quality
 from tests.conftest import data_dir
@@ -69,3 +71,15 @@ def test_empty_tables_have_no_keys(spark):
     df = spark.createDataFrame([], "a int, ingest_date string")
     assert discovery.discover_keys(df, 0) == {}
     assert discovery.discover_references({"x": df, "y": df}, {"x": 0, "y": 0}, {}) == []
+
+
+def test_sets_with_a_column_in_common_share_one_shuffle(spark):
+    df = spark.range(3000).select(F.lit("d").alias("ingest_date"), (F.col("id") % 1500).alias("a"), (F.col("id") % 7).alias("b"),
+                                  (F.col("id") % 1000).alias("c"), F.col("id").cast("string").alias("x"))
+    sets = [("a", "b"), ("a", "c"), ("a", "b", "c"), ("b", "c")]
+    seen = {s: Counter(tuple(r[c] for c in s) for r in df.collect()) for s in sets}
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    found = discovery.key_exceptions(df, sets, 3000, ["a", "c", "b"])
+    assert found == {s: sum(n for n in seen[s].values() if n > 1) for s in sets}
+    # the copy that the sets shared is gone
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
