@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentlake.functions.dates import parse_day_first
 from rentlake.plans import layers, sql
 from rentlake.plans.lake import TABLES, Lake, ingest_days, run_bronze, validate_day
+from rentlake.sinks.files import deal_by
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources import extended_json
 from rentlake.sources.documents import read_documents
@@ -161,7 +162,7 @@ EXTRACT_RELATIONAL_TABLES_SQL = " UNION ALL ".join(
 def land_all_days(raw: RawTables, root: str) -> LandedTables:
     """Land every day of the five source tables, each in its own folder."""
     for name in TABLES:
-        writer = (raw.table(name).hint("rebalance", INGEST_DATE).write.mode("overwrite")
+        writer = (deal_by(raw.table(name), INGEST_DATE).write.mode("overwrite")
                   .partitionBy(INGEST_DATE))
         if name == "contratos":
             writer.option("compression", "none").json(f"{root}/{name}")
