@@ -39,7 +39,9 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = INGEST_DATE
 
 def current_view(raw: DataFrame, keys: Sequence[str], clean, columns: Sequence[str]) -> DataFrame:
     """Current state of every key: latest extract day, cleaned, projected to
-    ``columns`` plus ``updated`` (that day as a date), exact repeats once."""
-    rows = latest_rows(raw, keys)
-    cleaned = clean(rows).withColumn("updated", ingest_day(INGEST_DATE))
-    return cleaned.select(*columns, "updated").distinct()
+    ``columns`` plus ``updated`` (that day as a date), exact repeats once.
+
+    ``clean`` keeps every row and its key. It comes first, since typed rows
+    without unused columns are much smaller to shuffle."""
+    rows = latest_rows(clean(raw).select(*columns, INGEST_DATE), keys)
+    return rows.select(*columns, ingest_day(INGEST_DATE).alias("updated")).distinct()
