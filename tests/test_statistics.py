@@ -10,11 +10,12 @@ from tests.conftest import data_dir
 
 
 def test_statistics_of_every_column(spark):
+    earlier = {d.name for d in spark.catalog.listDatabases()}
     found = statistics.lake_table_statistics(spark, data_dir("odd")).collect()
     assert len({r.table_name for r in found}) == 11
-    database = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("rental_lake")]
     tables = {r.table_name for r in found}
-    database = next(d for d in reversed(database) if {t.name for t in spark.catalog.listTables(d)} >= {t.lower() for t in tables})
+    (database,) = {d.name for d in spark.catalog.listDatabases()} - earlier
+    assert {t.name for t in spark.catalog.listTables(database)} >= {t.lower() for t in tables}
     for t in tables:
         rows = spark.table(f"{database}.{t}").cache()
         for r in (x for x in found if x.table_name == t):
