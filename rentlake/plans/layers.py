@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators.history import deduplicate
 from rentlake.operators.masking import BRONZE_RULES
 from rentlake.plans import sql
 from rentlake.plans.lake import Lake, silver_rows
 from rentlake.sinks.files import append_new_rows, write_snapshot
+from rentlake.sinks.groups import distinct_rows
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.tables import RawTables
 from rentlake.specs import INGEST_DATE, INITIAL_LOAD_DAY
@@ -180,7 +180,7 @@ HISTORY_MERGE_SQL = (f"SELECT DISTINCT {sql.SILVER_RENTAL_COLUMNS} FROM locacao
 def deduplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rental extracts with exact repeated rows removed (whole-row
     comparison, ingest_date included, NULLs equal)."""
-    return deduplicate(RawTables(spark, source_dir).locacao())
+    return distinct_rows(RawTables(spark, source_dir).locacao())
 
 
 DEDUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM locacao"
