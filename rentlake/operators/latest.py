@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import ingest_day
+from rentlake.sinks.groups import by_group
 from rentlake.specs import INGEST_DATE
 
 
@@ -42,6 +43,12 @@ def current_view(raw: DataFrame, keys: Sequence[str], clean, columns: Sequence[s
     ``columns`` plus ``updated`` (that day as a date), exact repeats once.
 
     ``clean`` keeps every row and its key. It comes first, since typed rows
-    without unused columns are much smaller to shuffle."""
-    rows = latest_rows(clean(raw).select(*columns, INGEST_DATE), keys)
-    return rows.select(*columns, ingest_day(INGEST_DATE).alias("updated")).distinct()
+    without unused columns are much smaller to shuffle. Keys with one row are
+    current as they are and aren't shuffled."""
+    result = [*columns, ingest_day(INGEST_DATE).alias("updated")]
+
+    def single(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=list(keys)).where(F.col(INGEST_DATE).try_cast("bigint").isNotNull()).select(*result)
+
+    return by_group(clean(raw).select(*columns, INGEST_DATE), keys,
+                    lambda rows: latest_rows(rows, keys).select(*result).distinct(), single)
