@@ -32,7 +32,7 @@ def export_tables(tables: dict[str, DataFrame], target: Lake) -> None:
     layout, replacing an earlier export."""
     spark = next(iter(tables.values())).sparkSession
     with parquet_format(spark, legacy=True):
-        per_table(lambda name: write_table(tables[name], target.path("export", name)), list(tables))
+        per_table(lambda name: write_table(tables[name], target.path("export", name), codec=None), list(tables))
 
 
 def legacy_parquet_export(spark: SparkSession, source_dir: str) -> DataFrame:
