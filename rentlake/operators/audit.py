@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import ingest_day
+from rentlake.sinks.groups import by_group
 from rentlake.specs import INGEST_DATE
 
 #: Longer texts are counted by digest, so that they are not shuffled.
@@ -60,11 +61,13 @@ def sightings(cleaned: DataFrame) -> DataFrame:
     """The distinct rows of ``cleaned`` with the first and last day of each."""
     columns = [c for c in cleaned.columns if c != INGEST_DATE]
     day = ingest_day(INGEST_DATE)
-    return cleaned.groupBy(*columns).agg(F.min(day).alias("first_seen"), F.max(day).alias("last_seen"))
+    return by_group(cleaned, columns, lambda rows: rows.groupBy(*columns).agg(F.min(day).alias("first_seen"), F.max(day).alias("last_seen")),
+                    lambda rows: rows.select(*columns, day.alias("first_seen"), day.alias("last_seen")))
 
 
 def merge_sightings(stored: DataFrame) -> DataFrame:
     """One row for each distinct row of several ``sightings``. Since only the
     earliest and latest day count, days may repeat and come in any order."""
     columns = [c for c in stored.columns if c not in ("first_seen", "last_seen")]
-    return stored.groupBy(*columns).agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    return by_group(stored, columns, lambda rows: rows.groupBy(*columns).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")), lambda rows: rows.select(*columns, "first_seen", "last_seen"))
