@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rentlake.functions.dates import parse_day_first
 from rentlake.plans import layers, sql
 from rentlake.plans.lake import TABLES, Lake, ingest_days, run_bronze, validate_day
-from rentlake.sinks.files import deal_by
+from rentlake.sinks.files import deal_by, unsorted_days
+from rentlake.sinks.groups import distinct_rows
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources import extended_json
 from rentlake.sources.documents import read_documents
 from rentlake.sources.tables import LandedTables, RawTables
-from rentlake.specs import INGEST_DATE, INITIAL_LOAD_DAY, RELATIONAL
+from rentlake.specs import CODEC, INGEST_DATE, INITIAL_LOAD_DAY, RELATIONAL
 
 DOCUMENT_FIELDS = ("idcliente", "idcontrato", "datacadastro", "contrato", "observacao")
 
@@ -161,13 +162,13 @@ EXTRACT_RELATIONAL_TABLES_SQL = " UNION ALL ".join(
 
 def land_all_days(raw: RawTables, root: str) -> LandedTables:
     """Land every day of the five source tables, each in its own folder."""
-    for name in TABLES:
-        writer = (deal_by(raw.table(name), INGEST_DATE).write.mode("overwrite")
-                  .partitionBy(INGEST_DATE))
-        if name == "contratos":
-            writer.option("compression", "none").json(f"{root}/{name}")
-        else:
-            writer.parquet(f"{root}/{name}")
+    with unsorted_days(raw.spark):
+        for name in TABLES:
+            writer = deal_by(raw.table(name), INGEST_DATE).write.mode("overwrite").partitionBy(INGEST_DATE)
+            if name == "contratos":
+                writer.option("compression", "none").json(f"{root}/{name}")
+            else:
+                writer.parquet(f"{root}/{name}", compression=CODEC)
     return LandedTables(raw.spark, root)
 
 
@@ -181,9 +182,8 @@ def landing_to_bronze_run(spark: SparkSession, source_dir: str) -> DataFrame:
     out = None
     for name in TABLES:
         bronze = lake.bronze(spark, name)
-        repeats = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_n"))
-        row = repeats.agg(F.count_distinct(INGEST_DATE).alias("days"), F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-                          F.count(F.lit(1)).alias("distinct_rows")).select(F.lit(name).alias("table"), "*")
+        row = (bronze.agg(F.count_distinct(INGEST_DATE).alias("days"), F.count(F.lit(1)).alias("rows"))
+               .crossJoin(distinct_rows(bronze).agg(F.count(F.lit(1)).alias("distinct_rows"))).select(F.lit(name).alias("table"), "*"))
         out = row if out is None else out.unionByName(row)
     return out
 
