@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlake.functions.dates import ingest_day
 from rentlake.sinks.groups import by_group
@@ -33,28 +36,52 @@ def reconcile(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
                     (F.col("kept") - F.col("new_rows")).alias("repeated"), "new_rows"))
 
 
+def as_number(column: T.StructField) -> F.Column | None:
+    """A whole number for each value of a column, no two values having the same;
+    None if the column's type has none."""
+    value, kind = F.col(f"`{column.name}`"), column.dataType
+    if isinstance(kind, T.IntegralType):
+        return value.cast("bigint")
+    if isinstance(kind, T.DateType):
+        return F.unix_date(value).cast("bigint")
+    if isinstance(kind, T.DecimalType) and kind.precision <= 18:
+        return (value * F.lit(10 ** kind.scale)).cast("bigint")
+    return None
+
+
+def as_short_text(name: str) -> F.Column:
+    """A column's values as text, long ones by their digest."""
+    text = F.col(f"`{name}`").cast("string")
+    # longer than any text kept as it is, so the two cannot be mistaken
+    return F.when(F.length(text) > DIGEST_ABOVE, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(text)
+
+
+def profile_values(df: DataFrame, values: dict[str, F.Column]) -> DataFrame:
+    """``column_profile`` of columns whose ``values`` have one type. All are
+    counted in one pass over the table."""
+    counted = (df.select(F.posexplode(F.array(*values.values())).alias("place", "value"))
+               .groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")))
+    none = df.sparkSession.createDataFrame([(i, None, 0) for i in range(len(values))], counted.schema)
+    filled = F.col("value").isNotNull()
+    names = F.array(*map(F.lit, values))
+    return (counted.unionByName(none).groupBy("place")
+            .agg(F.sum("n").alias("rows"), F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("nulls"),
+                 F.count("value").alias("distinct_values"),
+                 F.coalesce(F.max(F.when(filled, F.col("n"))), F.lit(0)).alias("top_rows"))
+            .select(F.element_at(names, F.col("place") + 1).alias("column_name"), "rows", "nulls", "distinct_values", "top_rows"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: ``rows``, ``nulls``, exact ``distinct_values``, and
     ``top_rows``, the number of rows with the most frequent value (0 if all are
     null). An empty table has a row of zeros per column.
 
-    All columns are counted in one pass over the table.
+    Numbers and dates are counted as whole numbers, which takes far less time
+    than counting them as text.
     """
-    def cell(name: str) -> F.Column:
-        text = F.col(f"`{name}`").cast("string")
-        # longer than any text kept as it is, so the two cannot be mistaken
-        digest = F.concat(F.lit("#"), F.sha2(text, 256))
-        return F.struct(F.lit(name).alias("column_name"),
-                        F.when(F.length(text) > DIGEST_ABOVE, digest).otherwise(text).alias("value"))
-
-    counted = (df.select(F.explode(F.array(*map(cell, df.columns))).alias("cell")).select("cell.*")
-               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    none = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], counted.schema)
-    filled = F.col("value").isNotNull()
-    return (counted.unionByName(none).groupBy("column_name")
-            .agg(F.sum("n").alias("rows"), F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("nulls"),
-                 F.count("value").alias("distinct_values"),
-                 F.coalesce(F.max(F.when(filled, F.col("n"))), F.lit(0)).alias("top_rows")))
+    numbers = {c.name: n for c in df.schema if (n := as_number(c)) is not None}
+    texts = {c: as_short_text(c) for c in df.columns if c not in numbers}
+    return reduce(DataFrame.unionByName, [profile_values(df, values) for values in (numbers, texts) if values])
 
 
 def sightings(cleaned: DataFrame) -> DataFrame:

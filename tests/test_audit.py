@@ -17,6 +17,7 @@ from rentlake.plans.lake import Lake
 from rentlake.sinks.scratch import scratch_dir
 from rentlake.sources.tables import RawTables
 from tests.conftest import data_dir, duck
+from tests.test_plans import plan
 
 
 def day(text):
@@ -39,6 +40,15 @@ def test_profile_of_long_short_and_missing_values(spark):
     assert empty == {"text": (0, 0, 0, 0), "number": (0, 0, 0, 0)}
 
 
+def test_profile_counts_numbers_and_dates_without_making_them_text(spark):
+    df = spark.sql("""SELECT * FROM VALUES (9223372036854775807, 0.10BD, date'1969-12-31', 0.000000000000000001BD, true),
+        (-1, -0.10BD, date'1970-01-01', 0.000000000000000002BD, true), (-1, 0.10BD, null, null, null), (0, 1BD, date'1970-01-01', 0BD, false)
+        AS t(id, price, day, share, open)""").selectExpr("id", "CAST(price AS decimal(10,2)) AS price", "day", "CAST(share AS decimal(18,18)) AS share", "open")
+    rows = {r.column_name: tuple(r)[1:] for r in audit.column_profile(df).collect()}
+    assert rows == {"id": (4, 0, 3, 2), "price": (4, 0, 3, 2), "day": (4, 1, 2, 2), "share": (4, 1, 3, 1), "open": (4, 1, 2, 2)}
+    assert "as string" not in plan(audit.column_profile(df.drop("open")))
+
+
 def test_lineage_has_the_rows_of_silver(spark):
     con = duck("odd")
     got = silver_row_lineage(spark, data_dir("odd")).groupBy("table").count().collect()
