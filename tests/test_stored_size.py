@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from rentlake.operators.history import new_rows
 from rentlake.plans import current
 from rentlake.sinks import files
+from rentlake.specs import TOPIC_SCHEMA
+from rentlake.streaming import ingest
 from tests.conftest import data_dir
 from tests.test_plans import plan
 
@@ -37,3 +42,15 @@ def test_rows_of_a_large_day_stay_where_they_are(spark, monkeypatch):
     path = f"{tempfile.mkdtemp(prefix='rentlake-days-')}/days"
     files.write_snapshot(df, path, "day")
     assert spark.read.parquet(f"{path}/day=a").select(F.input_file_name()).distinct().count() == 4
+
+
+def test_stored_message_texts_are_compressed(spark):
+    # a made-up contract
+    text = "O carro volta no dia marcado. " * 2000
+    value = json.dumps({"idcliente": "1", "idcontrato": "2", "datacadastro": "03/01/2022", "contrato": text}).encode()
+    message = spark.createDataFrame([(None, bytearray(value), "contracts", 0, 7, dt.datetime(2022, 1, 3, 12), 0)], TOPIC_SCHEMA)
+    root = tempfile.mkdtemp(prefix="rentlake-texts-")
+    ingest.write_batch(message, 0, root, "run")
+    for layer, path in ingest.stream_paths(root).items():
+        assert sum(f.stat().st_size for f in Path(path).rglob("part-*")) < len(text) / 5
+        assert [r.CONTRATO for r in ingest.read_stream_layer(spark, root, layer).collect()] == [text]
