@@ -46,3 +46,11 @@ def test_large_tables_give_the_same_versions_and_sightings(spark, monkeypatch):
     expected = {name: spark_rows(way()) for name, way in ways.items()}
     monkeypatch.setattr(groups, "LEAST_TASK_ROWS", 1)
     assert {name: spark_rows(way()) for name, way in ways.items()} == expected
+
+
+def test_hashes_are_no_longer_than_the_rows_need(spark):
+    ids = spark.range(100_000)
+    for rows, bits in ((100_000, 40), (1 << 35, 46)):
+        least, most, different = ids.select(groups.short_hash(["id"], rows).alias("h")).agg(F.min("h"), F.max("h"), F.count_distinct("h")).first()
+        assert 0 <= least and 1 << (bits - 1) <= most < 1 << bits
+        assert different == 100_000
